@@ -102,18 +102,21 @@ def pagerank(
     ``state_dir`` every ``save_every`` steps; a rerun with the same folder resumes there.
     """
     spark = edges.sparkSession
-    w = weighted_edges(edges)
+    w = weighted_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     out = w.groupBy("src").agg(F.sum("weight").alias("outdeg"))
     shares = w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("outdeg")).alias("share"))
-    vertices = account_vertices(edges).repartition("id").persist(StorageLevel.MEMORY_AND_DISK)
+    vertices = account_vertices(w).persist(StorageLevel.MEMORY_AND_DISK)
     split = HotKeySplit(shares, "src")
     keep = 1.0 - reset
 
+    # Every vertex takes part in the sum with a zero share, so vertices without in-edges
+    # keep the reset rank without a join against the vertex table.
+    zeros = vertices.select(F.col("id").alias("dst"), F.lit(0.0).alias("c"))
+
     def step(ranks: DataFrame, _: int) -> DataFrame:
         sent = split.join(ranks, "id").select("dst", (F.col("rank") * F.col("share")).alias("c"))
-        received = sent.groupBy("dst").agg(F.sum("c").alias("s"))
-        return vertices.join(received, vertices["id"] == received["dst"], "left").select(
-            "id", (F.lit(reset) + F.lit(keep) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")
+        return sent.unionByName(zeros).groupBy(F.col("dst").alias("id")).agg(
+            (F.lit(reset) + F.lit(keep) * F.sum("c")).alias("rank")
         )
 
     store = _store(spark, state_dir, "pagerank", save_every)
@@ -139,7 +142,7 @@ def pagerank_simple(
     rank, ``reset + (1 - reset) * received``. Unnormalised; ``id string, rank double``.
     """
     spark = links.sparkSession
-    e = links.select("src", "dst").distinct()
+    e = links.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     out = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     shares = e.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("share"))
     split = HotKeySplit(shares, "src")
@@ -169,13 +172,13 @@ def label_propagation(
     ties to the smallest label. Integer counts keep the result independent of partitioning.
     """
     spark = edges.sparkSession
-    w = weighted_edges(edges)
+    w = weighted_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     both = w.select(F.col("dst").alias("receiver"), F.col("src").alias("sender"), "weight").union(
         w.select(F.col("src").alias("receiver"), F.col("dst").alias("sender"), "weight")
     )
     incidence = both.groupBy("receiver", "sender").agg(F.sum("weight").alias("votes"))
     split = HotKeySplit(incidence, "sender")
-    vertices = account_vertices(edges)
+    vertices = account_vertices(w)
 
     def step(labels: DataFrame, _: int) -> DataFrame:
         ballots = split.join(labels, "id").select("receiver", "label", "votes")

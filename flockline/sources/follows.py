@@ -19,19 +19,25 @@ def parse_follow_lines(lines: DataFrame) -> DataFrame:
     64-bit integers. So a double space, a leading space or a tab separator invalidate a
     line, while a trailing space does not.
     """
-    fields = F.split(drop_trailing(strip_cr(F.col("value")), " "), " ", -1)
-    src = as_long(control_trim(F.get(fields, 0)))
-    dst = as_long(control_trim(F.get(fields, 1)))
-    enough = F.coalesce(F.size(fields) >= 2, F.lit(False))
+    # Staged projections: the split and the two casts are computed once per row.
+    staged = lines.select("*", F.split(drop_trailing(strip_cr(F.col("value")), " "), " ", -1).alias("__f"))
+    staged = staged.select(
+        "*",
+        F.coalesce(F.size("__f") >= 2, F.lit(False)).alias("__enough"),
+        as_long(control_trim(F.get("__f", 0))).alias("__src"),
+        as_long(control_trim(F.get("__f", 1))).alias("__dst"),
+    )
     reason = (
-        F.when(~enough, F.lit("too_few_fields"))
-        .when(src.isNull() | dst.isNull(), F.lit("bad_id"))
+        F.when(~F.col("__enough"), F.lit("too_few_fields"))
+        .when(F.col("__src").isNull() | F.col("__dst").isNull(), F.lit("bad_id"))
     )
-    return lines.select(
-        "*",
-        F.when(reason.isNull(), src).alias("src"),
-        F.when(reason.isNull(), dst).alias("dst"),
-        reason.alias("reason"),
+    staged = staged.withColumn("reason", reason)
+    valid = F.col("reason").isNull()
+    return staged.select(
+        *lines.columns,
+        F.when(valid, F.col("__src")).alias("src"),
+        F.when(valid, F.col("__dst")).alias("dst"),
+        "reason",
     )
 
 

@@ -18,19 +18,23 @@ def parse_post_lines(lines: DataFrame) -> DataFrame:
     dropped. Field 0, trimmed of U+0000..U+0020, must be a decimal number; field 1,
     trimmed, is the content. Later fields are ignored.
     """
-    line = strip_cr(F.col("value"))
-    fields = F.split(drop_trailing(line, "\t"), "\t", -1)
-    id_text = control_trim(F.get(fields, 0))
-    enough = F.coalesce(F.size(fields) >= 2, F.lit(False))
+    staged = lines.select("*", F.split(drop_trailing(strip_cr(F.col("value")), "\t"), "\t", -1).alias("__f"))
+    staged = staged.select(
+        "*",
+        control_trim(F.get("__f", 0)).alias("__id"),
+        F.coalesce(F.size("__f") >= 2, F.lit(False)).alias("__enough"),
+    )
     reason = (
-        F.when(~enough, F.lit("too_few_fields"))
-        .when(~F.coalesce(is_decimal(id_text), F.lit(False)), F.lit("bad_id"))
+        F.when(~F.col("__enough"), F.lit("too_few_fields"))
+        .when(~F.coalesce(is_decimal(F.col("__id")), F.lit(False)), F.lit("bad_id"))
     )
-    return lines.select(
-        "*",
-        F.when(reason.isNull(), id_text.try_cast("double")).alias("label"),
-        F.when(reason.isNull(), control_trim(F.get(fields, 1))).alias("content"),
-        reason.alias("reason"),
+    staged = staged.withColumn("reason", reason)
+    valid = F.col("reason").isNull()
+    return staged.select(
+        *lines.columns,
+        F.when(valid, F.col("__id").try_cast("double")).alias("label"),
+        F.when(valid, control_trim(F.get("__f", 1))).alias("content"),
+        "reason",
     )
 
 
