@@ -152,26 +152,42 @@ def _sig_round(x: np.ndarray, digits: int = 12) -> np.ndarray:
     return out
 
 
-def _score_block(k: int):
+def _block_frame(names, labels, cosines) -> pd.DataFrame:
+    """Result rows with plain NumPy-backed columns (NaN cosine becomes null)."""
+    return pd.DataFrame({
+        "file_name": pd.Series(names, dtype=object),
+        "label": pd.Series(np.asarray(labels, dtype=np.float64)),
+        "cosine": pd.Series(np.asarray(cosines, dtype=np.float64)),
+    })
+
+
+def _score_block(k: int, chunk: int = 512):
     def score(docs: pd.DataFrame, profiles: pd.DataFrame) -> pd.DataFrame:
         if docs.empty or profiles.empty:
-            return pd.DataFrame({"file_name": [], "label": [], "cosine": []})
-        size = max(int(len(c)) for c in profiles["centroid"])
-        cmat = np.zeros((len(profiles), size))
-        for j, c in enumerate(profiles["centroid"]):
-            cmat[j, : len(c)] = c
+            return _block_frame([], np.zeros(0), np.zeros(0))
+        size = int(profiles["size"].max())
+        cmat = np.zeros((len(profiles), max(size, 1)))
+        for j, (ci, cv) in enumerate(zip(profiles["c_indices"], profiles["c_values"])):
+            cmat[j, np.asarray(ci, dtype=np.int64)] = np.asarray(cv, dtype=np.float64)
         cnorm = np.sqrt((cmat * cmat).sum(axis=1))
-        lengths = np.array([len(i) for i in docs["indices"]], dtype=np.int64)
-        dots = np.zeros((len(profiles), len(docs)))
-        if lengths.sum() > 0:
-            idx = np.concatenate([np.asarray(i, dtype=np.int64) for i in docs["indices"]])
-            val = np.concatenate([np.asarray(v, dtype=np.float64) for v in docs["values"]])
-            rows = np.repeat(np.arange(len(docs)), lengths)
-            inside = idx < size
+        n = len(docs)
+        dots = np.zeros((len(profiles), n))
+        dnorm = np.zeros(n)
+        all_idx = list(docs["indices"])
+        all_val = list(docs["values"])
+        for lo in range(0, n, chunk):
+            hi = min(n, lo + chunk)
+            lengths = np.array([len(i) for i in all_idx[lo:hi]], dtype=np.int64)
+            if lengths.sum() == 0:
+                continue
+            idx = np.concatenate([np.asarray(i, dtype=np.int64) for i in all_idx[lo:hi]])
+            val = np.concatenate([np.asarray(v, dtype=np.float64) for v in all_val[lo:hi]])
+            rows = np.repeat(np.arange(hi - lo), lengths)
+            dnorm[lo:hi] = np.sqrt(np.bincount(rows, weights=val * val, minlength=hi - lo))
+            inside = idx < cmat.shape[1]
             contrib = cmat[:, idx[inside]] * val[inside]
             for j in range(len(profiles)):
-                dots[j] = np.bincount(rows[inside], weights=contrib[j], minlength=len(docs))
-        dnorm = np.array([math.sqrt(float(np.dot(v, v))) for v in (np.asarray(x, dtype=np.float64) for x in docs["values"])])
+                dots[j, lo:hi] = np.bincount(rows[inside], weights=contrib[j], minlength=hi - lo)
         labels = docs["label"].to_numpy(dtype=np.float64)
         out = []
         for j, (name, seeds) in enumerate(zip(profiles["file_name"], profiles["seed_labels"])):
@@ -183,10 +199,10 @@ def _score_block(k: int):
             key = _sig_round(cand_cos)
             # Order: cosine descending with nulls last, then label ascending.
             order = np.lexsort((cand_lab, np.where(np.isnan(key), np.inf, -key)))[:k]
-            out.append(pd.DataFrame({"file_name": name, "label": cand_lab[order], "cosine": cand_cos[order]}))
-        result = pd.concat(out, ignore_index=True)
-        result["cosine"] = result["cosine"].astype("float64")
-        return result
+            out.append((str(name), cand_lab[order], cand_cos[order]))
+        names = [nm for nm, lab, _ in out for _ in range(len(lab))]
+        return _block_frame(names, np.concatenate([lab for _, lab, _ in out]),
+                            np.concatenate([c for _, _, c in out]))
 
     return score
 
@@ -195,13 +211,13 @@ def top_cosine_per_reader(
     docs: DataFrame,
     profiles: DataFrame,
     k: int = 20,
-    docs_per_block: int = 512,
+    docs_per_block: int = 4096,
     readers_per_block: int = 64,
 ) -> DataFrame:
     """Exact ``k`` best candidates per reader: ``file_name, position, label, cosine``.
 
     ``docs`` are distinct candidate rows ``label, indices, values``; ``profiles`` are
-    ``file_name, centroid (dense), seed_labels``. Every reader must see every document, so
+    sparse centroids ``file_name, size, c_indices, c_values, seed_labels``. Every reader must see every document, so
     the scoring is a blocked matrix product: documents are cut into blocks of at most
     ``docs_per_block`` rows and readers into blocks of ``readers_per_block``; each
     (document block, reader block) pair meets in one task, which scores it with NumPy and
@@ -217,14 +233,15 @@ def top_cosine_per_reader(
     reader_blocks = max(1, math.ceil(n_readers / readers_per_block))
     d = docs.select(
         "label", "indices", "values",
-        F.pmod(F.xxhash64("label", "indices", "values"), F.lit(doc_blocks)).alias("db"),
-        F.explode(F.sequence(F.lit(0), F.lit(reader_blocks - 1))).alias("rb"),
+        F.pmod(F.xxhash64("label", "indices", "values"), F.lit(doc_blocks)).cast("int").alias("db"),
+        F.explode(F.sequence(F.lit(0), F.lit(reader_blocks - 1)).cast("array<int>")).alias("rb"),
     )
     p = profiles.select(
-        "file_name", "centroid", "seed_labels",
-        F.pmod(F.xxhash64("file_name"), F.lit(reader_blocks)).alias("rb"),
-        F.explode(F.sequence(F.lit(0), F.lit(doc_blocks - 1))).alias("db"),
+        "file_name", "size", "c_indices", "c_values", "seed_labels",
+        F.pmod(F.xxhash64("file_name"), F.lit(reader_blocks)).cast("int").alias("rb"),
+        F.explode(F.sequence(F.lit(0), F.lit(doc_blocks - 1)).cast("array<int>")).alias("db"),
     )
+    # Both sides carry (db int, rb int) keys, so matching blocks meet in one group.
     scored = (
         d.groupBy("db", "rb")
         .cogroup(p.groupBy("db", "rb"))
@@ -239,11 +256,9 @@ def recommend_documents_per_reader(docs: DataFrame, seeds: DataFrame, k: int = 2
     """For every reader, the ``k`` unread documents closest to its profile by term-count cosine."""
     profiles = _sparse_profiles(docs, seeds)
     seed_sets = seeds.groupBy("file_name").agg(F.collect_set("label").alias("seed_labels"))
-    dense = profiles.join(seed_sets, "file_name").select(
-        "file_name", sparse_to_dense(F.col("c_indices"), F.col("c_values"), F.col("size")).alias("centroid"), "seed_labels"
-    )
+    sparse = profiles.join(seed_sets, "file_name").select("file_name", "size", "c_indices", "c_values", "seed_labels")
     candidates = docs.select("label", "indices", "values").distinct()
-    return top_cosine_per_reader(candidates, dense, k)
+    return top_cosine_per_reader(candidates, sparse, k)
 
 
 def recommend_by_mixture_per_reader(mixtures: DataFrame, seeds: DataFrame, k: int = 20,
@@ -251,7 +266,10 @@ def recommend_by_mixture_per_reader(mixtures: DataFrame, seeds: DataFrame, k: in
     """For every reader, the ``k`` unread documents closest by topic-mixture cosine."""
     profiles = mixture_profiles(mixtures, seeds, vector)
     seed_sets = seeds.groupBy("file_name").agg(F.collect_set("label").alias("seed_labels"))
-    dense = profiles.join(seed_sets, "file_name").select("file_name", "centroid", "seed_labels")
+    dense = profiles.join(seed_sets, "file_name").select(
+        "file_name", F.size("centroid").alias("size"),
+        F.sequence(F.lit(0), F.size("centroid") - 1).alias("c_indices"), F.col("centroid").alias("c_values"),
+        "seed_labels")
     candidates = mixtures.select(
         "label",
         F.sequence(F.lit(0), F.size(vector) - 1).alias("indices"),
