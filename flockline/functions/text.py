@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters U+0000 to U+0020 at either end of a string: the set a Java-style trim removes.
+# Characters U+0000 to U+0020: the set a Java-style trim removes from both ends.
 # U+3000 and other Unicode spaces are text and stay.
-CONTROL_TRIM_PATTERN = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+CONTROL_CHARS = "".join(chr(code) for code in range(0x21))
 # A decimal number: optional sign, digits, optional fraction ("12", "-3", "12.0").
 DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]*)?\z"
 # A base-10 integer with an optional sign.
@@ -20,12 +20,12 @@ ASCII_SPACE_RUN = r"[ \t\n\x0B\f\r]+"
 
 def strip_cr(c: Column) -> Column:
     """Remove one trailing carriage return, as left by CRLF files."""
-    return F.regexp_replace(c, r"\r\z", "")
+    return F.when(c.endswith(F.lit("\r")), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def control_trim(c: Column) -> Column:
-    """Strip U+0000..U+0020 from both ends."""
-    return F.regexp_replace(c, CONTROL_TRIM_PATTERN, "")
+    """Strip U+0000..U+0020 from both ends (SQL TRIM with a character set, no regex)."""
+    return F.trim(c, F.lit(CONTROL_CHARS))
 
 
 def is_decimal(c: Column) -> Column:
@@ -34,10 +34,9 @@ def is_decimal(c: Column) -> Column:
 
 def as_long(c: Column) -> Column:
     """The value as a 64-bit integer, or null when it is not a base-10 integer in range."""
-    plain = F.regexp_replace(c, r"\A\+", "")
-    return F.when(c.rlike(INTEGER_PATTERN), plain.try_cast("bigint"))
+    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
 
 
 def drop_trailing(c: Column, sep: str) -> Column:
-    """Remove trailing separators, so a split drops trailing empty fields."""
-    return F.regexp_replace(c, f"(?:{sep})+\\z", "")
+    """Remove trailing copies of the one-character ``sep``, so a split drops trailing empty fields."""
+    return F.rtrim(c, F.lit(sep))

@@ -28,6 +28,7 @@ def top_followed(edges: DataFrame, n: int = 100, broadcast_limit: int = 100_000)
     ``L`` for the n-th largest follower count, so only followees with at least ``L`` lines
     can belong to the top ``n``; only their edges are de-duplicated. The result is exact.
     """
+    edges = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
     lines = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("lines")).persist(StorageLevel.MEMORY_AND_DISK)
     probe = lines.orderBy(F.desc("lines"), F.asc("dst")).limit(n)  # n rows
     probe_counts = (

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,11 @@ def _edges(spark, folder):
     return follows.read_follows(_lines(spark, folder, "follow_lines"))
 
 
+def _shared_edges(spark, folder):
+    """Parsed edges for queries that read them several times, parsed once."""
+    return _edges(spark, folder).select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _docs(spark, folder):
     return corpus.read_term_counts(_lines(spark, folder, "term_count_lines"))
 
@@ -161,12 +167,12 @@ def label_propagation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def community_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    edges = _edges(spark, folder)
+    edges = _shared_edges(spark, folder)
     return cm.community_sizes(graph.label_propagation(edges, 10), edges)
 
 
 def community_top_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    edges = _edges(spark, folder)
+    edges = _shared_edges(spark, folder)
     return cm.community_top_accounts(graph.label_propagation(edges, 10), graph.pagerank(edges, 50, 0.01))
 
 
@@ -206,7 +212,7 @@ def community_members(spark: SparkSession, folder: str, users: Iterable[int]) ->
 
 def recommend_follows(spark: SparkSession, folder: str, users: Iterable[int],
                       exclude_followed: bool = True) -> DataFrame:
-    edges = _edges(spark, folder)
+    edges = _shared_edges(spark, folder)
     labels = graph.label_propagation(edges, 10)
     return cm.recommend_follows(edges, labels, cm.user_frame(spark, users), exclude_followed)
 
@@ -216,7 +222,7 @@ def recommend_follows_as_written(spark: SparkSession, folder: str, users: Iterab
 
 
 def ranked_follow_suggestions(spark: SparkSession, folder: str, users: Iterable[int]) -> DataFrame:
-    edges = _edges(spark, folder)
+    edges = _shared_edges(spark, folder)
     labels = graph.label_propagation(edges, 10)
     suggestions = cm.recommend_follows(edges, labels, cm.user_frame(spark, users))
     return cm.ranked_follow_suggestions(suggestions, graph.pagerank(edges, 50, 0.01), 10)

@@ -11,8 +11,21 @@ LINE_COLUMNS = ("file_name", "line_no", "value", "landed_at")
 
 
 def load_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a line table stored as Parquet."""
-    return spark.read.parquet(path)
+    """Read a line table stored as Parquet, spread over the cluster's cores."""
+    return spread_small_input(spark.read.parquet(path))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the default parallelism.
+
+    A delivery stored as one unsplittable file would otherwise be parsed by a single task.
+    Large inputs already have at least as many splits as cores and are left as they are.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def load_text_files(spark: SparkSession, folder: str) -> DataFrame:
