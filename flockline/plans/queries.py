@@ -13,7 +13,6 @@ from collections.abc import Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flockline.operators import approx as approx_ops
 from flockline.operators import communities as cm
