@@ -81,3 +81,26 @@ def test_merges_are_idempotent(spark, scratch):
     sinks.merge_follow_edges(edges, etable)
     final = sinks.merge_follow_edges(edges.where(F.col("file_name") == "f/b.txt"), etable)
     assert sorted((r.src, r.dst, r.n_files) for r in final.collect()) == [(1, 2, 2), (2, 3, 1)]
+
+
+def test_stream_scores_equal_batch_scores(spark, scratch):
+    from flockline.operators import recommend
+    from flockline.sources import corpus
+    # Made-up corpus files and one reader's seed list.
+    files = {"corpus/d1.libsvm": ["1 1:2 2:1", "2 2:3", "bad"], "corpus/d2.libsvm": ["3 1:1 4:1", "4", "2 2:3"]}
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    _land(spark, landing, files, ["corpus/d1.libsvm", "corpus/d2.libsvm"])
+    docs = corpus.read_term_counts(line_table(spark, files))
+    seeds = spark.createDataFrame([("r.txt", 1.0)], "file_name string, label double")
+    profile = recommend.seed_profiles(docs, seeds)
+    streams.wait_all(streams.stream_score_documents(
+        streams.line_stream(spark, f"{landing}/*"), profile, seeds.select("label"), out))
+    got = rows_of(spark.read.parquet(f"{out}/scores").collect())
+    centroid = profile.first().centroid
+    norm_c = sum(x * x for x in centroid) ** 0.5
+    expected = []
+    for r in docs.where(F.col("label") != 1.0).collect():
+        dot = sum(v * centroid[i] for i, v in zip(r.indices, r.values))
+        norm_a = sum(v * v for v in r.values) ** 0.5
+        expected.append((r.label, dot / (norm_a * norm_c) if norm_a * norm_c else None))
+    assert got == rows_of(expected)
