@@ -1,9 +1,9 @@
 """Documents that share most of their word n-grams, by Jaccard similarity of shingle sets.
 
 Only documents that could be similar meet: at a similarity of three quarters, two sets share
-at least one of the rarest quarter of either's shingles. Documents that share such a shingle,
-directly or over others, form a family. Each family is searched with a signature tree, which
-compares whole sets, so no link is lost and none is guessed.
+at least one of the rarest quarter of either's shingles. Among documents that share such a
+shingle, a tree of signatures finds those whose sets may overlap enough; they form a family.
+A second tree compares whole sets within each family, so no link is lost and none is guessed.
 """
 
 from __future__ import annotations
@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flockline.llm import arrays
-from flockline.llm.signatures import SignatureTree
+from flockline.llm.signatures import SignatureTree, signature
 from flockline.llm.storage import written
 
 WORDS, PERCENT = 5, 75
 
 #: Shingles are counted in this many counters, whatever the size of the corpus.
 COUNTERS, SLICES = 1 << 20, 16
-#: Documents of a family that one task compares at once. Larger families are compared block by block.
-BLOCK = 10_000
-#: Bits of the filter that keeps texts without a family out of the shuffle.
+#: Texts and signatures that meet in one task at once. Larger groups are compared block by block.
+BLOCK, SIGNATURE_BLOCK = 5_000, 50_000
+#: Bits of a filter that keeps rows without a match out of a shuffle.
 FILTER_BITS = 1 << 24
 
 
@@ -86,27 +86,29 @@ def shingle_counts(documents: DataFrame) -> np.ndarray:
 
 
 def profiled(documents: DataFrame) -> DataFrame:
-    """Adds to each document n_shingles, a digest of its set (null if empty), and the keys of its rarest shingles."""
+    """Adds to each document n_shingles, a digest and a signature of its set (null if empty), and the keys of its rarest shingles."""
     shared = documents.sparkSession.sparkContext.broadcast(shingle_counts(documents))
 
-    @F.arrow_udf(T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType()))]))
+    @F.arrow_udf(T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.LongType()), T.StructField("signature", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType()))]))
     def profile(column: pa.Array) -> pa.Array:
-        sizes, digests, keys = [], [], []
+        sizes, digests, signatures, keys = [], [], [], []
         for tokens in shingle_sets(column):
             n = len(tokens)
             sizes.append(n)
             if not n:
                 digests.append(None)
+                signatures.append(None)
                 keys.append(np.zeros(0, np.int64))
                 continue
             digests.append(int(arrays.mixed(arrays.mixed(tokens).sum(keepdims=True) + np.uint64(n)).view(np.int64)[0]))
+            signatures.append(signature(tokens))
             count = np.minimum(shared.value[(tokens % np.uint64(COUNTERS)).astype(np.int64)], 2**20 - 1).astype(np.uint64)
             ranked = (count << np.uint64(43)) | (tokens >> np.uint64(21))  # rare shingles first, in one order for all documents
             most = n - -(-PERCENT * n // 100) + 1
             keys.append((np.partition(ranked, most - 1)[:most] if most < n else ranked).view(np.int64))
         ends = np.concatenate(([0], np.cumsum([len(x) for x in keys], dtype=np.int64)))
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys or [np.zeros(0, np.int64)]), pa.int64()))
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), lists], ["n_shingles", "digest", "keys"])
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(signatures, pa.binary()), lists], ["n_shingles", "digest", "signature", "keys"])
 
     return documents.select("doc_id", profile("text").alias("profile")).select("doc_id", "profile.*")
 
@@ -131,14 +133,17 @@ def connected(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def id_filter(ids: DataFrame) -> Column:
-    """Whether ``doc_id`` may be among the ids; the filter has a fixed size, and false hits do no harm."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    words = ids.groupBy(F.shiftright(place, 5).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits"))
+def may_be_in(column: str, values: DataFrame) -> Column:
+    """Whether a column's value may be in the same column of ``values``.
+
+    The filter has a fixed size. False hits do no harm: a join follows.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    words = values.groupBy(F.shiftright(place, 5).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits"))
     table = np.zeros(FILTER_BITS // 32, np.int64)
     for x in words.toArrow().to_batches():
         table[x["word"].to_numpy()] = x["bits"].to_numpy()
-    shared = ids.sparkSession.sparkContext.broadcast(table)
+    shared = values.sparkSession.sparkContext.broadcast(table)
 
     @F.arrow_udf("boolean")
     def among(places: pa.Array) -> pa.Array:
@@ -150,33 +155,72 @@ def id_filter(ids: DataFrame) -> Column:
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among the ids; only those that may be are shuffled."""
-    may_be = id_filter(ids)
+    may_be = may_be_in("doc_id", ids)
     return documents.where(~may_be).unionByName(documents.where(may_be).join(ids, "doc_id", "left_anti").select(*documents.columns))
 
 
-def searched(members: DataFrame) -> DataFrame:
-    """Links within families: rows of digest and root for documents of family, first, second, digest and text."""
+def dealt(members: DataFrame, most: int) -> DataFrame:
+    """Adds ``first`` and ``second`` to rows of group and digest, so that equal pairs of them are at most twice ``most`` rows.
+
+    A group that is larger is cut into blocks, and every two blocks meet once.
+    """
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / most).cast("int").alias("blocks"))
+    rows = members.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return rows.withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")).drop("blocks", "block", "other")
 
-    def roots(digests: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
-        found = SignatureTree(sets, PERCENT).components() if len(sets) > 1 else np.zeros(len(sets), np.int64)
-        return pa.record_batch({"a": pa.array(digests, pa.int64()), "b": pa.array(np.array(digests, np.int64)[found])})
 
-    def families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, digests, sets = None, [], []
+def searched(members: DataFrame, whole: bool) -> DataFrame:
+    """Edges (a, b) between the digests of each group that a signature tree links.
+
+    With ``whole``, rows have a ``text`` and whole sets are compared. Else they have a
+    ``signature`` and ``n_shingles``, and all sets that may be similar are linked.
+    """
+    place = ["group", "first", "second"]
+    used = ["text"] if whole else ["signature", "n_shingles"]
+
+    def edges(digests: list[int], rows: list[tuple]) -> pa.RecordBatch:
+        found = np.arange(len(rows))
+        if len(rows) > 1 and whole:
+            found = SignatureTree([signature(x) for x, in rows], [len(x) for x, in rows], PERCENT, [x for x, in rows]).components()
+        elif len(rows) > 1:
+            found = SignatureTree([x for x, _ in rows], [n for _, n in rows], PERCENT).components()
+        linked = found != np.arange(len(rows))
+        digests = np.array(digests, np.int64)
+        return pa.record_batch({"a": pa.array(digests[linked]), "b": pa.array(digests[found[linked]])})
+
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, digests, rows = None, [], []
         for batch in batches:
-            keys = zip(*[batch[x].to_pylist() for x in ("family", "first", "second")], strict=True)
-            for key, digest, tokens in zip(keys, batch["digest"].to_pylist(), shingle_sets(batch["text"]), strict=True):
+            keys = zip(*[batch[x].to_pylist() for x in place], strict=True)
+            values = zip(shingle_sets(batch["text"])) if whole else zip(*[batch[x].to_pylist() for x in used], strict=True)
+            for key, digest, row in zip(keys, batch["digest"].to_pylist(), values, strict=True):
                 if key != group:
-                    if digests:
-                        yield roots(digests, sets)
-                    group, digests, sets = key, [], []
+                    if len(rows) > 1:
+                        yield edges(digests, rows)
+                    group, digests, rows = key, [], []
                 digests.append(digest)
-                sets.append(tokens)
-        if digests:
-            yield roots(digests, sets)
+                rows.append(row)
+        if len(rows) > 1:
+            yield edges(digests, rows)
+
+    return members.repartition(*place).sortWithinPartitions(*place, "digest").select(*place, "digest", *used).mapInArrow(groups, "a bigint, b bigint")
 
-    place = ["family", "first", "second"]
-    return members.repartition(*place).sortWithinPartitions(*place, "digest").select(*place, "digest", "text").mapInArrow(families, "a bigint, b bigint")
+
+def families(sets: DataFrame) -> DataFrame:
+    """Documents that may be linked, directly or over others: rows of node and root.
+
+    ``sets`` has digest, n_shingles, signature and keys. Sets meet where they share a key and
+    have sizes near enough: each is dealt to its own class of sizes and to the next one. Keys
+    that the same sets share are tried once.
+    """
+    keys = sets.select("digest", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.shiftright("digest", 20)).alias("sum")).where("n > 1")
+    tried = written(shared.groupBy("n", "sum").agg(F.min("key").alias("key")).select("key"), "keys")
+    met = keys.where(may_be_in("key", tried)).join(tried, "key").join(sets.select("digest", "n_shingles", "signature"), "digest")
+    size_class = F.floor(F.log(F.col("n_shingles").cast("double")) / np.log(100 / PERCENT) - 1e-9)
+    cells = met.withColumn("class", F.explode(F.array(size_class, size_class + 1)))
+    return connected(searched(dealt(cells.withColumn("group", F.xxhash64("key", "class")), SIGNATURE_BLOCK), whole=False))
 
 
 def components(documents: DataFrame) -> DataFrame:
@@ -189,20 +233,13 @@ def components(documents: DataFrame) -> DataFrame:
     rows are linked like equal documents, and an empty table gives an empty result.
     """
     profiles = written(profiled(documents), "profiles")
-    sets = profiles.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
-    keys = sets.select("digest", F.explode("keys").alias("key"))
-    lead = keys.groupBy("key").agg(F.min("digest").alias("lead"), F.max("digest").alias("last")).where("lead < last")
-    family = connected(keys.join(lead, "key").select(F.col("digest").alias("a"), F.col("lead").alias("b")))
-
-    first_rows = profiles.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    placed = family.union(family.select("root", "root").distinct()).toDF("digest", "family")
-    sizes = placed.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = written(first_rows.join(placed, "digest").join(sizes, "family"), "members")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    paired = members.withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")).withColumn("other", other)
-    paired = paired.withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
-    texts = documents.where(id_filter(members)).select("doc_id", "text")
-    links = connected(searched(paired.join(texts, "doc_id")))
+    different = profiles.where("digest is not null").groupBy("digest")
+    first_rows = different.agg(F.min("doc_id").alias("doc_id"))
+    family = families(different.agg(*[F.first(x).alias(x) for x in ("n_shingles", "signature", "keys")]))
+
+    members = written(first_rows.join(family.union(family.select("root", "root").distinct()).toDF("digest", "group"), "digest"), "members")
+    texts = documents.where(may_be_in("doc_id", members)).select("doc_id", "text").dropDuplicates(["doc_id"])
+    links = connected(searched(dealt(members, BLOCK).join(texts, "doc_id"), whole=True))
 
     roots = first_rows.join(links, F.col("digest") == F.col("node"), "left").select("digest", "doc_id", F.coalesce("root", "digest").alias("root"))
     lowest = roots.groupBy("root").agg(F.min("doc_id").alias("component_id"))

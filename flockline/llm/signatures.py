@@ -4,8 +4,22 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Children of a node, and bits of a signature at most.
-FAN, MOST_BITS = 16, 4096
+#: Children of a node.
+FAN = 16
+
+
+def signature(tokens: np.ndarray) -> bytes:
+    """The bitmap of a set of 64-bit tokens, with two to four times as many bits as tokens."""
+    bits = 1 << max(8, int(2 * len(tokens) - 1).bit_length())
+    marks = np.zeros(bits, bool)
+    marks[(tokens % np.uint64(bits)).astype(np.int64)] = True
+    return np.packbits(marks).tobytes()
+
+
+def folded(signatures: list[bytes]) -> np.ndarray:
+    """The bitmaps at the width of the narrowest, one row for each."""
+    width = min(map(len, signatures))
+    return np.stack([np.bitwise_or.reduce(np.frombuffer(x, np.uint64).reshape(-1, width // 8), axis=0) for x in signatures])
 
 
 class SignatureTree:
@@ -17,19 +31,12 @@ class SignatureTree:
     sets below. Pairs that are in one component already need no comparison.
     """
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
-        """``sets`` are sorted arrays of 64-bit tokens, none empty."""
-        self.percent = percent
-        self.order = sorted(range(len(sets)), key=lambda i: (sets[i][0], len(sets[i])))  # similar sets often share their lowest token
-        self.sets = [sets[i] for i in self.order]
-        self.parent = list(range(len(sets)))
-        size = np.fromiter(map(len, self.sets), np.int64, len(sets))
-        bits = 256
-        while bits < min(MOST_BITS, 2 * int(size.max())):
-            bits *= 2
-        marks = np.zeros((len(sets), bits), bool)
-        marks[np.repeat(np.arange(len(sets)), size), (np.concatenate(self.sets) % np.uint64(bits)).astype(np.int64)] = True
-        maps = np.packbits(marks, axis=1).view(np.uint64)
+    def __init__(self, signatures: list[bytes], sizes: list[int], percent: int, sets: list[np.ndarray] | None = None):
+        """``sets`` are sorted arrays of tokens. Without them, sets that may be similar count as linked."""
+        self.percent, self.all_sets = percent, sets
+        self.order = sorted(range(len(sizes)), key=signatures.__getitem__)  # similar sets have similar bitmaps
+        self.parent = list(range(len(sizes)))
+        maps, size = folded([signatures[i] for i in self.order]), np.array(sizes, np.int64)[self.order]
         self.levels = [(maps, size, size, size - np.bitwise_count(maps).sum(1, dtype=np.int64))]
         while len(self.levels[-1][0]) > 1:
             maps, least, most, surplus = self.levels[-1]
@@ -62,8 +69,11 @@ class SignatureTree:
         return (100 + self.percent) * overlap >= self.percent * (a[1][:, None] + b[1][None])
 
     def similar(self, a: int, b: int) -> bool:
-        both = len(np.intersect1d(self.sets[a], self.sets[b], assume_unique=True))
-        return 100 * both >= self.percent * (len(self.sets[a]) + len(self.sets[b]) - both)
+        if self.all_sets is None:
+            return True
+        x, y = self.all_sets[self.order[a]], self.all_sets[self.order[b]]
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * both >= self.percent * (len(x) + len(y) - both)
 
     def compare(self, level: int, left: range, right: range) -> None:
         """Finds the links between the sets below two runs of nodes."""
@@ -75,7 +85,7 @@ class SignatureTree:
                 continue
             if level:
                 self.compare(level - 1, self.children(level, a), self.children(level, b))
-            elif self.similar(a, b):
+            elif self.find(a) != self.find(b) and self.similar(a, b):
                 self.parent[self.find(b)] = self.find(a)
 
     def components(self) -> np.ndarray:
@@ -84,7 +94,7 @@ class SignatureTree:
             for node in range(len(self.levels[level][0])):
                 below = self.children(level, node)
                 self.compare(level - 1, below, below)
-        found = np.zeros(len(self.sets), np.int64)
+        found = np.zeros(len(self.order), np.int64)
         for leaf, number in enumerate(self.order):
             found[number] = self.order[self.find(leaf)]
         return found
