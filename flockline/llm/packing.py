@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from flockline.llm import arrays
 from flockline.llm.tokens import library_encoder, shared_file
 
 #: A partition's sequences are numbered from a multiple of this.
@@ -73,28 +74,29 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, size: int = 1024, op
         encoder = library_encoder(shared.value)
         bins = OpenBins(size, open_bins, TaskContext.get().partitionId() * SEQUENCES_EACH)
         for batch in batches:
-            ids, counts = encoder(batch["text"])
-            ids = np.insert(ids, np.cumsum(counts), end_id)
-            lengths = [piece_lengths(n, size) for n in (counts + 1).tolist()]
-            number = np.fromiter(map(len, lengths), np.int64, len(lengths))
-            length = np.array([n for x in lengths for n in x], np.int64)
-            first = np.cumsum(number) - number  # of each document's pieces
-            before = np.cumsum(length) - length
-            where = np.zeros((len(length), 2), np.int64)
-            for k in np.argsort(-length, kind="stable").tolist():  # a batch's long pieces first: short ones fill up what they leave
-                where[k] = bins.place(int(length[k]))
-            ends = np.concatenate(([0], np.cumsum(length, dtype=np.int64)))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(pa.array(np.repeat(np.arange(len(number)), number))),
-                    "piece": pa.array(np.arange(len(length)) - np.repeat(first, number), pa.int32()),
-                    "start": pa.array(before - np.repeat(before[first], number), pa.int64()),
-                    "length": pa.array(length),
-                    "sequence_id": pa.array(where[:, 0]),
-                    "offset": pa.array(where[:, 1]),
-                    "token_ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())),
-                }
-            )
+            for one, end in arrays.slices(batch["text"]):
+                ids, counts = encoder(batch["text"][one:end])
+                ids = np.insert(ids, np.cumsum(counts), end_id)
+                lengths = [piece_lengths(n, size) for n in (counts + 1).tolist()]
+                number = np.fromiter(map(len, lengths), np.int64, len(lengths))
+                length = np.array([n for x in lengths for n in x], np.int64)
+                first = np.cumsum(number) - number  # of each document's pieces
+                before = np.cumsum(length) - length
+                where = np.zeros((len(length), 2), np.int64)
+                for k in np.argsort(-length, kind="stable").tolist():  # long pieces first: short ones fill up what they leave
+                    where[k] = bins.place(int(length[k]))
+                ends = np.concatenate(([0], np.cumsum(length, dtype=np.int64)))
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"][one:end].take(pa.array(np.repeat(np.arange(len(number)), number))),
+                        "piece": pa.array(np.arange(len(length)) - np.repeat(first, number), pa.int32()),
+                        "start": pa.array(before - np.repeat(before[first], number), pa.int64()),
+                        "length": pa.array(length),
+                        "sequence_id": pa.array(where[:, 0]),
+                        "offset": pa.array(where[:, 1]),
+                        "token_ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())),
+                    }
+                )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(

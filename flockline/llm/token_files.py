@@ -9,29 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flockline.llm.tokens import encoding
+from flockline.llm import arrays
+from flockline.llm.tokens import id_lists, library_encoder, shared_file
 
 ROW_GROUP_BYTES, PAGE_BYTES, PAGE_ROWS = 32 << 20, 256 << 10, 2_000
 
 
-def running_total(lengths):
-    """The sum of all lengths before a row, within its partition and in the order of its rows."""
-
-    @F.arrow_udf("bigint")
-    def before(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        total = 0
-        for x in column:
-            ends = x.to_numpy(zero_copy_only=False).cumsum() + total
-            yield pa.array(ends - x.to_numpy(zero_copy_only=False), pa.int64())
-            total = int(ends[-1]) if len(ends) else total
-
-    return before(lengths)
-
-
 def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encodes the ``text`` of all documents and writes them to a new folder in ascending ``doc_id`` order.
 
@@ -40,12 +28,24 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     the end id alone, repeated ids are kept in order of their texts, an empty table gives
     files without rows, and other columns are left out.
     """
+    shared = shared_file(documents.sparkSession, tokenizer)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, before = library_encoder(shared.value), 0
+        for batch in batches:
+            for first, last in arrays.slices(batch["text"]):
+                ids, lengths = encoder(batch["text"][first:last])
+                ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+                starts = before + np.cumsum(lengths) - lengths
+                before += int(lengths.sum())
+                columns = [batch["doc_id"][first:last], pa.array(starts), pa.array(lengths), id_lists(ids, lengths)]
+                yield pa.record_batch(columns, ["doc_id", "start_in_file", "n_tokens", "token_ids"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ids = F.concat(encoding(documents.sparkSession, F.col("text"), tokenizer), F.array(F.lit(end_id)))
     (
-        ordered.select("doc_id", ids.alias("token_ids"))
-        .withColumn("n_tokens", F.size("token_ids").cast("long"))
-        .select(F.spark_partition_id().alias("file_no"), "doc_id", running_total(F.col("n_tokens")).alias("start_in_file"), "n_tokens", "token_ids")
+        ordered.mapInArrow(encoded, f"doc_id {kind}, start_in_file bigint, n_tokens bigint, token_ids array<int>")
+        .withColumn("file_no", F.spark_partition_id())
         .write.option("compression", "zstd")
         .option("parquet.writer.version", "PARQUET_2_0")
         .option("parquet.enable.dictionary", "true")

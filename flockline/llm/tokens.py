@@ -3,7 +3,7 @@
 Byte-pair tokenizers never merge over white space that follows other characters, nor over
 punctuation that follows a letter. A text cut there gives pieces that are encoded one by one
 with the same result as the whole text, and most pieces come again and again: each task
-encodes a piece once and remembers its ids.
+encodes a piece and remembers its ids.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from flockline.llm import arrays
 
 Encode = Callable[[list[str]], list[list[int]]]
 
-#: What a task remembers at most before it keeps only the latest: pieces, and bytes of their texts.
-MEMORY_PIECES, MEMORY_BYTES = 500_000, 32 << 20
+#: Places for pieces that a Python worker remembers, and the most ids of such a piece.
+PLACES, MOST_IDS = 1 << 20, 8
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -47,32 +48,39 @@ def piece_cuts(texts: arrays.Texts) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes columns of texts and remembers the ids of pieces between them."""
+    """Encodes columns of texts and remembers the ids of pieces between them.
+
+    Memory is a table of fixed size. A piece has one place in it, by its 64-bit hash, and
+    takes it from the piece that was there before.
+    """
 
     def __init__(self, encode: Encode):
         self.encode = encode
-        self.known: dict[bytes, int] = {}
-        self.bytes = 0
-        self.ids = np.zeros(0, np.int32)
-        self.ends = np.zeros(1, np.int64)
-
-    def keep(self, pieces: list[bytes]) -> None:
-        """Forgets all pieces but these."""
-        pieces = [x for x in pieces if x in self.known]
-        place = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        lengths = np.diff(self.ends)[place]
-        self.ids = arrays.gathered(self.ids, self.ends[place], lengths)
-        self.ends = np.concatenate(([0], np.cumsum(lengths)))
-        self.known = dict(zip(pieces, range(len(pieces)), strict=True))
-        self.bytes = sum(map(len, pieces))
-
-    def learn(self, pieces: list[bytes]) -> None:
-        found = self.encode([x.decode() for x in pieces])
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
-        self.bytes += sum(map(len, pieces))
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.int32, int(lengths.sum()))])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        self.hashes = np.zeros(PLACES, np.uint64)
+        self.lengths = np.zeros(PLACES, np.uint8)
+        self.ids = np.zeros((PLACES, MOST_IDS), np.int32)
+
+    def pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and where those of each of these different pieces begin and how many they are."""
+        data, offsets = arrays.text_bytes(pieces)
+        hashes = arrays.segment_hashes(data, offsets[:-1], offsets[1:])
+        place = (hashes % np.uint64(PLACES)).astype(np.int64)
+        new = np.flatnonzero(self.hashes[place] != hashes)
+        known = self.ids[place].ravel()
+        start, length = np.arange(len(place)) * MOST_IDS, self.lengths[place].astype(np.int64)
+
+        found = self.encode(pieces.take(pa.array(new)).cast(pa.large_string()).to_pylist())
+        length[new] = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.int32, int(length[new].sum()))
+        first = np.cumsum(length[new]) - length[new]
+        start[new] = len(known) + first
+
+        short = length[new] <= MOST_IDS
+        new, first = new[short], first[short]
+        at = np.minimum(first[:, None] + np.arange(MOST_IDS), max(0, len(ids) - 1))
+        self.hashes[place[new]], self.lengths[place[new]] = hashes[new], length[new]
+        self.ids[place[new]] = ids[at] if len(ids) else 0
+        return np.concatenate([known, ids]), start, length
 
     def part(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = arrays.text_bytes(column)
@@ -80,14 +88,10 @@ class PieceEncoder:
             return np.zeros(0, np.int32), np.zeros(len(column), np.int64)
         cuts = piece_cuts(texts)
         coded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]).dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > MEMORY_PIECES or self.bytes > MEMORY_BYTES:
-            self.keep(distinct)
-        self.learn([x for x in distinct if x not in self.known])
-        piece = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        start, length = self.ends[piece], np.diff(self.ends)[piece]
-        total = np.concatenate(([0], np.cumsum(length)))
-        return arrays.gathered(self.ids, start, length), np.diff(total[np.searchsorted(cuts, texts.offsets)])
+        ids, start, length = self.pieces(coded.dictionary)
+        piece = coded.indices.to_numpy()
+        total = np.concatenate(([0], np.cumsum(length[piece])))
+        return arrays.gathered(ids, start[piece], length[piece]), np.diff(total[np.searchsorted(cuts, texts.offsets)])
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and the number of ids of each text."""
