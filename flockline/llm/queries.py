@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockline.llm import bpe, exact, jaccard, packing, pages, quality, secrets, token_files, toxicity
-from flockline.llm.storage import shared_folder, written
+from flockline.llm.storage import written
 from flockline.llm.tokens import ids_crc32, tokenizer_path
+from flockline.session import fresh_path
 
 END_ID = 2
 
@@ -18,7 +19,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the token ids of all documents as files and checks what they hold by document."""
-    path = shared_folder(spark, "token-files")
+    path = fresh_path(spark, "token-files")
     token_files.write_token_files(table(spark, folder, "documents"), path, tokenizer_path("word_bpe_49k.json"), END_ID)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", ids_crc32(F.col("token_ids")).alias("ids_crc32"))
 

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new path in the checkpoint folder, which all machines of a cluster share."""
-    return f"{spark.conf.get('spark.checkpoint.dir')}/{name}-{uuid.uuid4().hex}"
+from flockline.session import fresh_path
 
 
 def written(rows: DataFrame, name: str) -> DataFrame:
     """The rows as a table in the checkpoint folder: computed once, and safe from lost executors."""
-    path = shared_folder(rows.sparkSession, name)
+    path = fresh_path(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
