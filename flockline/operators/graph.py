@@ -7,11 +7,11 @@ on distinct pairs, repeated edge rows count each time (the graph is a multigraph
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockline.operators.iterative import StepStore, run_steps
-from flockline.operators.ordering import tolerant_key, with_row_index
+from flockline.operators.ordering import with_row_index, with_tie_value
 from flockline.operators.skew import HotKeySplit
 from flockline.session import fresh_path
 
@@ -80,8 +80,13 @@ def dangling_accounts(edges: DataFrame) -> DataFrame:
     return flags.where(~(F.col("has_out") & F.col("has_in")))
 
 
-def _store(spark: SparkSession, state_dir: str | None, name: str, every: int) -> StepStore:
-    return StepStore(spark, state_dir or fresh_path(spark, name), every)
+def _store(edges: DataFrame, state_dir: str | None, name: str, every: int, *parameters: float) -> StepStore:
+    """Loop state of one job: under ``state_dir``, each input and set of parameters has its own."""
+    spark = edges.sparkSession
+    if state_dir is None:
+        return StepStore(spark, fresh_path(spark, name), every)
+    rows, total = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*edges.columns).cast("decimal(38,0)"))).first()
+    return StepStore(spark, "/".join([state_dir.rstrip("/"), "_".join(map(str, [name, *parameters, rows, total]))]), every)
 
 
 def pagerank(
@@ -99,9 +104,8 @@ def pagerank(
     step; at the end every rank is multiplied by ``N / sum(rank)``.
 
     Repeated edges are folded into a weight before the loop. Loop state is written to
-    ``state_dir`` every ``save_every`` steps; a rerun with the same folder resumes there.
+    ``state_dir`` every ``save_every`` steps; a rerun with the same folder, edges and reset resumes there.
     """
-    spark = edges.sparkSession
     w = weighted_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     out = w.groupBy("src").agg(F.sum("weight").alias("outdeg"))
     shares = w.join(out, "src").select("src", "dst", (F.col("weight") / F.col("outdeg")).alias("share"))
@@ -119,7 +123,7 @@ def pagerank(
             (F.lit(reset) + F.lit(keep) * F.sum("c")).alias("rank")
         )
 
-    store = _store(spark, state_dir, "pagerank", save_every)
+    store = _store(w, state_dir, "pagerank", save_every, reset)
     ranks = run_steps(store, lambda: vertices.select("id", F.lit(1.0).alias("rank")), step, iterations)
     totals = ranks.agg(F.sum("rank").alias("total"), F.count(F.lit(1)).alias("n"))
     result = ranks.crossJoin(F.broadcast(totals)).select(
@@ -141,7 +145,6 @@ def pagerank_simple(
     ``rank / outdeg`` along each distinct edge; only ids that received something keep a
     rank, ``reset + (1 - reset) * received``. Unnormalised; ``id string, rank double``.
     """
-    spark = links.sparkSession
     e = links.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     out = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     shares = e.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("share"))
@@ -154,7 +157,7 @@ def pagerank_simple(
             (F.lit(reset) + F.lit(keep) * F.sum("c")).alias("rank")
         )
 
-    store = _store(spark, state_dir, "pagerank-simple", save_every)
+    store = _store(e, state_dir, "pagerank-simple", save_every, reset)
     return run_steps(store, lambda: out.select(F.col("src").alias("id"), F.lit(1.0).alias("rank")), step, iterations)
 
 
@@ -171,7 +174,6 @@ def label_propagation(
     votes twice for the own label); all vertices then take their most-voted label at once,
     ties to the smallest label. Integer counts keep the result independent of partitioning.
     """
-    spark = edges.sparkSession
     w = weighted_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     both = w.select(F.col("dst").alias("receiver"), F.col("src").alias("sender"), "weight").union(
         w.select(F.col("src").alias("receiver"), F.col("dst").alias("sender"), "weight")
@@ -186,22 +188,21 @@ def label_propagation(
         best = tally.groupBy("receiver").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("label"))).alias("b"))
         return best.select(F.col("receiver").alias("id"), F.col("b.label").alias("label"))
 
-    store = _store(spark, state_dir, "label-propagation", save_every)
+    store = _store(w, state_dir, "label-propagation", save_every)
     labels = run_steps(store, lambda: vertices.select("id", F.col("id").alias("label")), step, steps)
     return labels.select("id", F.col("label").alias("community"))
 
 
 def rank_order(ranks: DataFrame) -> DataFrame:
     """Every id with its 1-based position, highest rank first; near-equal ranks by id."""
-    ordered = with_row_index(ranks, [F.desc(tolerant_key(F.col("rank"))), F.asc("id")], "position0")
+    ordered = with_row_index(with_tie_value(ranks, "rank"), [F.desc("tie_value"), F.asc("id")], "position0")
     return ordered.select((F.col("position0") + 1).alias("position"), "id", "rank")
 
 
 def top_ranked(ranks: DataFrame, n: int = 11) -> DataFrame:
     """The ``n`` highest ranks, ``position`` 1..n; near-equal ranks ordered by id."""
-    key = tolerant_key(F.col("rank"))
-    top = ranks.withColumn("__k", key).orderBy(F.desc("__k"), F.asc("id")).limit(n)
-    w = Window.orderBy(F.desc("__k"), F.asc("id"))
+    top = with_tie_value(ranks, "rank").orderBy(F.desc("tie_value"), F.asc("id")).limit(n)
+    w = Window.orderBy(F.desc("tie_value"), F.asc("id"))
     return top.select(F.row_number().over(w).cast("int").alias("position"), "id", "rank")
 
 

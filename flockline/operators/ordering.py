@@ -44,6 +44,28 @@ def with_row_index(df: DataFrame, order_by: Sequence[Column | str], name: str =
     )
 
 
+def with_tie_value(df: DataFrame, value: str, tolerance: float = 1e-12, block: int = 1 << 16) -> DataFrame:
+    """Adds ``tie_value``: the highest value of the run of near-equal values that a row is in.
+
+    A run ends where the next lower value is more than ``tolerance`` times smaller. Only the
+    distinct values are sorted; they are looked at in blocks, and one row of each block tells
+    the next one how it ended. A null value has a null ``tie_value``.
+    """
+    values = with_row_index(df.where(F.col(value).isNotNull()).select(F.col(value).alias("v")).distinct(), [F.desc("v")], "place")
+    values = values.withColumn("block", F.floor(F.col("place") / block))
+    ends = values.groupBy((F.col("block") + 1).alias("block")).agg(F.min("v").alias("before"))
+    in_block = Window.partitionBy("block").orderBy("place")
+    above = F.coalesce(F.lag("v").over(in_block), F.col("before"))
+    starts = values.join(ends, "block", "left").withColumn("above", above)
+    is_start = F.col("above").isNull() | (F.col("above") - F.col("v") > tolerance * F.abs("above"))
+    starts = starts.withColumn("head", F.last(F.when(is_start, F.col("v")), ignorenulls=True).over(in_block))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # one row for each block
+    heads = starts.groupBy("block").agg(F.min("head").alias("head"))
+    carried = heads.select("block", F.last("head", ignorenulls=True).over(earlier).alias("carried"))
+    ties = starts.join(carried, "block").select("v", F.coalesce("head", "carried").alias("tie_value"))
+    return df.join(ties, F.col(value) == F.col("v"), "left").drop("v")
+
+
 def tolerant_key(c: Column, digits: int = 12) -> Column:
     """``c`` rounded to ``digits`` significant digits, for ordering with a relative tolerance.
 

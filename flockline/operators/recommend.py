@@ -81,6 +81,13 @@ def seed_cohesion(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
+def _without_zeros(docs: DataFrame) -> DataFrame:
+    """Documents without the zero counts that some lines write out, so that equal vectors are equal rows."""
+    pairs = F.zip_with("indices", "values", lambda i, v: F.struct(i.alias("i"), v.alias("v")))
+    kept = docs.select("label", F.filter(pairs, lambda x: x["v"] != 0).alias("kept"))
+    return kept.select("label", F.col("kept.i").alias("indices"), F.col("kept.v").alias("values"))
+
+
 def recommend_documents(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     """Score every unread document against one reader's profile: ``label, cosine``.
 
@@ -90,7 +97,7 @@ def recommend_documents(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     profile = seed_profiles(docs, seeds).select("centroid")
     seed_labels = seeds.select("label").distinct()
-    candidates = docs.select("label", "indices", "values").distinct().join(seed_labels, "label", "left_anti")
+    candidates = _without_zeros(docs).distinct().join(seed_labels, "label", "left_anti")
     dot = sparse_dense_dot(F.col("indices"), F.col("values"), F.col("centroid"))
     return candidates.crossJoin(F.broadcast(profile)).select(
         "label", cosine(dot, sparse_norm(F.col("values")), dense_norm(F.col("centroid"))).alias("cosine")
@@ -161,7 +168,7 @@ def _block_frame(names, labels, cosines) -> pd.DataFrame:
     })
 
 
-def _score_block(k: int, chunk: int = 512):
+def _score_block(k: int, near_ties: bool, chunk: int = 512):
     def score(docs: pd.DataFrame, profiles: pd.DataFrame) -> pd.DataFrame:
         if docs.empty or profiles.empty:
             return _block_frame([], np.zeros(0), np.zeros(0))
@@ -196,7 +203,7 @@ def _score_block(k: int, chunk: int = 512):
                 cos = np.where(denom > 0, dots[j] / denom, np.nan)
             keep = ~np.isin(labels, np.asarray(seeds, dtype=np.float64))
             cand_cos, cand_lab = cos[keep], labels[keep]
-            key = _sig_round(cand_cos)
+            key = _sig_round(cand_cos) if near_ties else cand_cos
             # Order: cosine descending with nulls last, then label ascending.
             order = np.lexsort((cand_lab, np.where(np.isnan(key), np.inf, -key)))[:k]
             out.append((str(name), cand_lab[order], cand_cos[order]))
@@ -213,6 +220,7 @@ def top_cosine_per_reader(
     k: int = 20,
     docs_per_block: int = 4096,
     readers_per_block: int = 64,
+    near_ties: bool = True,
 ) -> DataFrame:
     """Exact ``k`` best candidates per reader: ``file_name, position, label, cosine``.
 
@@ -245,9 +253,10 @@ def top_cosine_per_reader(
     scored = (
         d.groupBy("db", "rb")
         .cogroup(p.groupBy("db", "rb"))
-        .applyInPandas(_score_block(k), _BLOCK_SCHEMA)
+        .applyInPandas(_score_block(k, near_ties), _BLOCK_SCHEMA)
     )
-    order = [F.desc_nulls_last(tolerant_key(F.col("cosine"))), F.asc("label")]
+    cosine_key = tolerant_key(F.col("cosine")) if near_ties else F.col("cosine")
+    order = [F.desc_nulls_last(cosine_key), F.asc("label")]
     top = top_per_group(scored, ["file_name"], order, k)
     return top.select("file_name", F.col("position").cast("int"), "label", "cosine")
 
@@ -257,7 +266,7 @@ def recommend_documents_per_reader(docs: DataFrame, seeds: DataFrame, k: int = 2
     profiles = _sparse_profiles(docs, seeds)
     seed_sets = seeds.groupBy("file_name").agg(F.collect_set("label").alias("seed_labels"))
     sparse = profiles.join(seed_sets, "file_name").select("file_name", "size", "c_indices", "c_values", "seed_labels")
-    candidates = docs.select("label", "indices", "values").distinct()
+    candidates = _without_zeros(docs).distinct()
     return top_cosine_per_reader(candidates, sparse, k)
 
 
@@ -275,7 +284,7 @@ def recommend_by_mixture_per_reader(mixtures: DataFrame, seeds: DataFrame, k: in
         F.sequence(F.lit(0), F.size(vector) - 1).alias("indices"),
         F.col(vector).alias("values"),
     ).distinct()
-    return top_cosine_per_reader(candidates, dense, k)
+    return top_cosine_per_reader(candidates, dense, k, near_ties=False)
 
 
 def recommend_embeddings(stored: DataFrame, seed_ids: list[int], id_col: str = "vec_id",

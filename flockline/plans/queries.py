@@ -145,12 +145,12 @@ def follow_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     return graph.follow_adjacency(_edges(spark, folder))
 
 
-def pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.pagerank(_edges(spark, folder), 50, 0.01)
+def pagerank(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    return graph.pagerank(_edges(spark, folder), 50, 0.01, state_dir=state_dir)
 
 
-def pagerank_simple(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.pagerank_simple(read_links(spark, folder), 20, 0.15)
+def pagerank_simple(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    return graph.pagerank_simple(read_links(spark, folder), 20, 0.15, state_dir=state_dir)
 
 
 def top_ranked(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,8 +161,8 @@ def rank_order(spark: SparkSession, folder: str) -> DataFrame:
     return graph.rank_order(pagerank(spark, folder))
 
 
-def label_propagation(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.label_propagation(_edges(spark, folder), 10)
+def label_propagation(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    return graph.label_propagation(_edges(spark, folder), 10, state_dir=state_dir)
 
 
 def community_sizes(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ def work_dir(spark: SparkSession) -> str:
     The folder comes from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
     the context). On a cluster it must be set by the caller: a machine-local folder would
     vanish with its executor. Only a local-mode session without a setting gets a fresh
-    temporary folder, which is then recorded as its checkpoint folder.
+    temporary folder, which becomes its checkpoint folder.
     """
     found = spark.conf.get(_CHECKPOINT_KEY, None)
     if not found:
@@ -31,8 +31,7 @@ def work_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="flockline-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set(_CHECKPOINT_KEY, folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

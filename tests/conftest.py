@@ -10,10 +10,6 @@ from flockline.session import local_session
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="flockline-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="flockline-test-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
