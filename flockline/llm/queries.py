@@ -64,7 +64,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores all documents with a model of the labelled ones that are not held out."""
     documents, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    known = documents.join(labels.where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic"), "doc_id")
+    known = documents.join(F.broadcast(toxicity.chosen(labels.where(~held_out))), "doc_id")  # a few thousand rows
     scored = toxicity.score(documents, toxicity.train(known))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -128,6 +128,12 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
     return Model((difference @ values["embedding"]).astype(np.float32), float(values["bias"][1] - values["bias"][0]))
 
 
+def chosen(labels: DataFrame, most: tuple[int, int] = MOST_TRAINING) -> DataFrame:
+    """The labels (doc_id, toxic) with the lowest hashes: as many as the model is trained on at most."""
+    parts = [labels.where(F.col("toxic") == k).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most[k]) for k in (0, 1)]
+    return parts[0].union(parts[1])
+
+
 def train(labelled: DataFrame, most: tuple[int, int] = MOST_TRAINING) -> Model:
     """Fits a model to rows of text and toxic, at most so many with 0 and with 1 as ``most`` says.
 
