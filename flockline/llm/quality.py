@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flockline.llm import arrays
+from flockline.llm.storage import written
 
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
@@ -137,6 +138,7 @@ def judge(documents: DataFrame) -> DataFrame:
 
     Null languages and sources are groups of their own. Columns of the result's names are
     replaced, repeated rows are judged each, and an empty table gives an empty result.
+    The texts are measured once and written with their metrics; the thresholds read only those.
     """
-    metrics = with_metrics(documents)
+    metrics = written(with_metrics(documents), "metrics")
     return judged(metrics, thresholds(sketches(metrics)))
