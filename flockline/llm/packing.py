@@ -15,6 +15,8 @@ from flockline.llm.tokens import library_encoder, shared_file
 
 #: A partition's sequences are numbered from a multiple of this.
 SEQUENCES_EACH = 1 << 33
+#: Bytes of text that are encoded and placed at once.
+PACKED_BYTES = 1 << 20
 
 
 class OpenBins:
@@ -74,7 +76,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, size: int = 1024, op
         encoder = library_encoder(shared.value)
         bins = OpenBins(size, open_bins, TaskContext.get().partitionId() * SEQUENCES_EACH)
         for batch in batches:
-            for one, end in arrays.slices(batch["text"]):
+            for one, end in arrays.slices(batch["text"], PACKED_BYTES):
                 ids, counts = encoder(batch["text"][one:end])
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 lengths = [piece_lengths(n, size) for n in (counts + 1).tolist()]

@@ -24,6 +24,8 @@ Encode = Callable[[list[str]], list[list[int]]]
 
 #: Places for pieces that a Python worker remembers, and the most ids of such a piece.
 PLACES, MOST_IDS = 1 << 20, 8
+#: Pieces that the tokenizers library gets in one call: what it returns takes much more memory than the ids.
+CALL = 4096
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -110,7 +112,12 @@ def library_encoder(definition: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return PieceEncoder(lambda pieces: [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+
+    def encode(pieces: list[str]) -> list[list[int]]:
+        calls = (pieces[a : a + CALL] for a in range(0, len(pieces), CALL))
+        return [x.ids for call in calls for x in tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+
+    return PieceEncoder(encode)
 
 
 def shared_file(spark: SparkSession, path: str):
