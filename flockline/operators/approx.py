@@ -15,7 +15,7 @@ def approx_account_count(edges: DataFrame, rsd: float = 0.005) -> DataFrame:
     One pass with fixed-size sketches merged map-side; ``rsd`` 0.005 keeps the estimate
     well within 2% of the exact count.
     """
-    ends = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
     return ends.agg(F.approx_count_distinct("id", rsd).cast("double").alias("n_accounts"))
 
 

@@ -18,11 +18,7 @@ from flockline.session import fresh_path
 
 def account_vertices(edges: DataFrame) -> DataFrame:
     """Every id that occurs as ``src`` or ``dst``, once (``id``)."""
-    return (
-        edges.select(F.col("src").alias("id"))
-        .union(edges.select(F.col("dst").alias("id")))
-        .distinct()
-    )
+    return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
 def distinct_follow_edges(edges: DataFrame) -> DataFrame:
@@ -73,10 +69,9 @@ def mutual_follows(edges: DataFrame) -> DataFrame:
 
 def dangling_accounts(edges: DataFrame) -> DataFrame:
     """Vertices lacking outgoing or incoming edges: ``id, has_out, has_in``."""
-    ends = edges.select(F.col("src").alias("id"), F.lit(True).alias("o"), F.lit(False).alias("i")).union(
-        edges.select(F.col("dst").alias("id"), F.lit(False).alias("o"), F.lit(True).alias("i"))
-    )
-    flags = ends.groupBy("id").agg(F.bool_or("o").alias("has_out"), F.bool_or("i").alias("has_in"))
+    end = lambda name: F.struct(F.col(name).alias("id"), F.lit(name == "src").alias("follows"))
+    ends = edges.select(F.inline(F.array(end("src"), end("dst"))))
+    flags = ends.groupBy("id").agg(F.bool_or("follows").alias("has_out"), F.bool_or(~F.col("follows")).alias("has_in"))
     return flags.where(~(F.col("has_out") & F.col("has_in")))
 
 
@@ -89,6 +84,13 @@ def _store(edges: DataFrame, state_dir: str | None, name: str, every: int, *para
     return StepStore(spark, "/".join([state_dir.rstrip("/"), "_".join(map(str, [name, *parameters, rows, total]))]), every)
 
 
+def _release(split: HotKeySplit, *cached: DataFrame) -> None:
+    """Frees what a loop kept in memory; its last state is a written table. Newest caches come first."""
+    split.release()
+    for df in cached:
+        df.unpersist()
+
+
 def pagerank(
     edges: DataFrame,
     iterations: int = 50,
@@ -125,6 +127,7 @@ def pagerank(
 
     store = _store(w, state_dir, "pagerank", save_every, reset)
     ranks = run_steps(store, lambda: vertices.select("id", F.lit(1.0).alias("rank")), step, iterations)
+    _release(split, vertices, w)
     totals = ranks.agg(F.sum("rank").alias("total"), F.count(F.lit(1)).alias("n"))
     result = ranks.crossJoin(F.broadcast(totals)).select(
         "id", (F.col("rank") * F.col("n") / F.col("total")).alias("rank")
@@ -158,7 +161,9 @@ def pagerank_simple(
         )
 
     store = _store(e, state_dir, "pagerank-simple", save_every, reset)
-    return run_steps(store, lambda: out.select(F.col("src").alias("id"), F.lit(1.0).alias("rank")), step, iterations)
+    ranks = run_steps(store, lambda: out.select(F.col("src").alias("id"), F.lit(1.0).alias("rank")), step, iterations)
+    _release(split, e)
+    return ranks
 
 
 def label_propagation(
@@ -190,6 +195,7 @@ def label_propagation(
 
     store = _store(w, state_dir, "label-propagation", save_every)
     labels = run_steps(store, lambda: vertices.select("id", F.col("id").alias("label")), step, steps)
+    _release(split, w)
     return labels.select("id", F.col("label").alias("community"))
 
 

@@ -82,7 +82,7 @@ def topic_recommend_job(spark: SparkSession, corpus_source: str, seed_source: st
     reader ``seed_file``.
     """
     docs = corpus.read_term_counts(load_line_table(spark, corpus_source))
-    train = topics.sparse_corpus(docs, f"{output}/_state/corpus")
+    train = topics.sparse_corpus(docs, f"{output}/_state/corpus", overwrite=True)
     model = topics.fit_lda_online(train)
     write_parquet(topics.fit_quality(model, train), f"{output}/quality", mode="overwrite")
     write_parquet(topics.describe_topics(model, 3), f"{output}/topics", mode="overwrite")

@@ -82,20 +82,25 @@ def read_seed_ids(spark: SparkSession, folder: str) -> DataFrame:
     return _seeds(spark, folder)
 
 
-def post_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return posts.post_line_rejects(_lines(spark, folder, "post_lines"))
+def _quarantined(rejects: DataFrame, table: str | None) -> DataFrame:
+    """Writes rejected lines as a new table, at ``table`` or in the work folder, and returns it."""
+    return sinks.write_parquet(rejects, table or fresh_path(rejects.sparkSession, "rejects"))
 
 
-def follow_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return follows.follow_line_rejects(_lines(spark, folder, "follow_lines"))
+def post_line_rejects(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    return _quarantined(posts.post_line_rejects(_lines(spark, folder, "post_lines")), table)
 
 
-def term_count_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus.term_count_line_rejects(_lines(spark, folder, "term_count_lines"))
+def follow_line_rejects(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    return _quarantined(follows.follow_line_rejects(_lines(spark, folder, "follow_lines")), table)
 
 
-def dense_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus.dense_line_rejects(_lines(spark, folder, "dense_count_lines"))
+def term_count_line_rejects(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    return _quarantined(corpus.term_count_line_rejects(_lines(spark, folder, "term_count_lines")), table)
+
+
+def dense_line_rejects(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    return _quarantined(corpus.dense_line_rejects(_lines(spark, folder, "dense_count_lines")), table)
 
 
 # --- Posts and lines ------------------------------------------------------------------------
@@ -405,6 +410,7 @@ def stream_score_documents(spark: SparkSession, folder: str, seed_file: str) ->
     seeds = _seeds(spark, folder, [seed_file])
     profile = recommend.seed_profiles(_docs(spark, folder), seeds)
     out = fresh_path(spark, "stream-scores")
+    profile = sinks.write_parquet(profile, f"{out}/profile")  # one row, which every batch reads
     streams.wait_all(streams.stream_score_documents(
         _stream(spark, folder, "term_count_lines"), profile, seeds.select("label").distinct(), out))
     return spark.read.parquet(f"{out}/scores").select("label", "cosine")

@@ -3,8 +3,11 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from flockline.plans import jobs
+from flockline.operators import topics
+from flockline.plans import jobs, queries
+from tests.lines import line_table
 
 
 def test_posts_to_parquet_writes_typed_table_once(spark, data_root, scratch):
@@ -17,7 +20,26 @@ def test_posts_to_parquet_writes_typed_table_once(spark, data_root, scratch):
         jobs.posts_to_parquet(spark, source, out)
 
 
-def test_line_count_job_counts_needles(spark, data_root, scratch):
-    source = os.path.join(data_root, "sf0.001", "post_lines.parquet")
-    got = {r.needle: r.n_lines for r in jobs.line_count_job(spark, source, f"{scratch}/counts").collect()}
-    assert set(got) == {"a", "b"} and all(v >= 0 for v in got.values())
+def test_line_count_job_counts_needles(spark, scratch):
+    line_table(spark, {"posts/a.txt": ["1\tab", "2\tb", "", "3\tB"]}).write.parquet(f"{scratch}/lines")
+    counts = jobs.line_count_job(spark, f"{scratch}/lines", f"{scratch}/counts")
+    assert {r.needle: r.n_lines for r in counts.collect()} == {"a": 1, "b": 2}
+
+
+def test_rejected_lines_are_in_the_quarantine_table(spark, scratch):
+    line_table(spark, {"follows/a.txt": ["1 2", "", "3  4", "5 6"]}).write.parquet(f"{scratch}/follow_lines.parquet")
+    queries.follow_line_rejects(spark, scratch, f"{scratch}/rejects")
+    rejects = spark.read.parquet(f"{scratch}/rejects")
+    assert sorted((r.line_no, r.raw) for r in rejects.collect()) == [(1, ""), (2, "3  4")]
+
+
+def test_topic_job_replaces_its_model_but_not_the_mixtures(spark, scratch):
+    seeds = line_table(spark, {"seeds/reader.txt": ["1"]})
+    seeds.write.parquet(f"{scratch}/seeds")
+    for name, lines in {"first": ["1 1:3 2:1", "2 2:2"], "second": ["1 1:3 2:1", "2 2:2 5:1"]}.items():
+        line_table(spark, {"docs/a.txt": lines}).write.parquet(f"{scratch}/{name}")
+    run = lambda name: jobs.topic_recommend_job(spark, f"{scratch}/{name}", f"{scratch}/seeds", f"{scratch}/out", "seeds/reader.txt")
+    assert [r.label for r in run("first").collect()] == [2]
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        run("second")
+    assert topics.load_topic_model(spark, f"{scratch}/out/model").vocabSize() == 5
