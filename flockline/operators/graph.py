@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockline.operators.iterative import StepStore, run_steps
-from flockline.operators.ordering import with_row_index, with_tie_value
+from flockline.operators.ordering import top_per_group, with_row_index, with_tie_value
 from flockline.operators.skew import HotKeySplit
 from flockline.session import fresh_path
+from flockline.sources.sinks import write_parquet
 
 
 def account_vertices(edges: DataFrame) -> DataFrame:
@@ -217,3 +218,36 @@ def pagerank_comparison(simple_ranks: DataFrame, ranks: DataFrame) -> DataFrame:
     left = simple_ranks.select("id", F.col("rank").alias("rank_simple"))
     right = ranks.select(F.col("id").cast("string").alias("id"), "rank")
     return left.join(right, "id", "full").select("id", "rank_simple", "rank")
+
+
+def follower_growth(sightings: DataFrame) -> DataFrame:
+    """``id, day, new_followers, followers_so_far`` from follow edges ``src, dst, landed_at``.
+
+    A pair counts once, on the UTC day it first landed. Pairs without a landing time have a
+    null day, which comes before all others. An account has at most one row per day.
+    """
+    pairs = sightings.groupBy("src", "dst").agg(F.min("landed_at").alias("first_landed"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("first_landed") / 86400).cast("int"))
+    daily = pairs.groupBy(F.col("dst").alias("id"), day.alias("day")).agg(F.count(F.lit(1)).alias("new_followers"))
+    so_far = Window.partitionBy("id").orderBy(F.asc_nulls_first("day")).rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("followers_so_far", F.sum("new_followers").over(so_far))
+
+
+def followee_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
+    """``user, position, id, via``: for every account, the ``k`` accounts that most of its followees follow.
+
+    Accounts it follows already and itself are left out; ties go to the smaller id. The
+    followers of a popular account are spread over several tasks, and paths are counted
+    before they are shuffled. Returns a written table.
+    """
+    pairs = edges.select("src", "dst").where("src != dst").distinct()
+    followers = HotKeySplit(pairs, "dst")
+    followed = followers.rows.select("src", "dst")
+    onward = followed.select(F.col("src").alias("middle"), F.col("dst").alias("id"))
+    paths = followers.join(onward, "middle").where("src != id").groupBy(F.col("src").alias("user"), "id").agg(
+        F.count(F.lit(1)).alias("via"))
+    known = followed.select(F.col("src").alias("user"), F.col("dst").alias("id"))
+    top = top_per_group(paths.join(known, ["user", "id"], "left_anti"), ["user"], [F.desc("via"), F.asc("id")], k)
+    written = write_parquet(top.select("user", "position", "id", "via"), fresh_path(edges.sparkSession, "followee-suggestions"))
+    followers.release()
+    return written

@@ -1,4 +1,4 @@
-"""Order-dependent operators: gap-free row indexes, tolerant rank keys, top-k per group."""
+"""Order-dependent operators: gap-free row indexes, runs of near-equal values, top-k per group."""
 
 from __future__ import annotations
 
@@ -66,17 +66,6 @@ def with_tie_value(df: DataFrame, value: str, tolerance: float = 1e-12, block: i
     return df.join(ties, F.col(value) == F.col("v"), "left").drop("v")
 
 
-def tolerant_key(c: Column, digits: int = 12) -> Column:
-    """``c`` rounded to ``digits`` significant digits, for ordering with a relative tolerance.
-
-    Values that agree to about 1e-12 relative sort as equal, so ties are broken by the next
-    key (an id) instead of by floating-point noise from summation order.
-    """
-    magnitude = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(c))))
-    mantissa = F.round(c / magnitude, digits - 1)
-    return F.when(c == 0, F.lit(0.0)).otherwise(mantissa * magnitude)
-
-
 def top_per_group(
     df: DataFrame,
     group: Sequence[str],

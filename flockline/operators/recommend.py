@@ -12,11 +12,13 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockline.functions.vectors import cosine, dense_dot, dense_norm, sparse_dense_dot, sparse_norm, sparse_to_dense
-from flockline.operators.ordering import tolerant_key, top_per_group
+from flockline.operators.ordering import top_per_group
+from flockline.session import fresh_path
+from flockline.sources.sinks import write_parquet
 
 
 def _token_sum(values):
@@ -42,23 +44,22 @@ def seed_label_mean(docs: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def _sparse_profiles(docs: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Per-file sparse mean ``file_name, n_matched, size, c_indices, c_values``."""
-    matched = seeds.join(docs, "label").persist()
-    counts = matched.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_matched"), F.max("size").alias("size")
-    )
-    entries = matched.select(
-        "file_name", F.explode(F.arrays_zip(F.col("indices").alias("i"), F.col("values").alias("v"))).alias("e")
-    )
-    sums = entries.groupBy("file_name", F.col("e.i").alias("i")).agg(F.sum("e.v").alias("s"))
+    """Per-file sparse mean ``file_name, n_matched, size, c_indices, c_values``.
+
+    Matched documents are read once: the first entry of each (or its empty vector) counts it.
+    """
+    terms = F.arrays_zip(F.col("indices").alias("i"), F.col("values").alias("v"))
+    entries = seeds.join(docs, "label").select("file_name", "size", F.posexplode_outer(terms).alias("pos", "e"))
+    sums = entries.groupBy("file_name", F.col("e.i").alias("i")).agg(
+        F.sum("e.v").alias("s"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n"), F.max("size").alias("size"))
     # One entry per distinct term of the file's seed documents: bounded by the vocabulary.
-    packed = sums.groupBy("file_name").agg(F.array_sort(F.collect_list(F.struct("i", "s"))).alias("terms"))
-    return counts.join(packed, "file_name", "left").select(
+    entry = F.when(F.col("i").isNotNull(), F.struct("i", "s"))
+    packed = sums.groupBy("file_name").agg(
+        F.sum("n").alias("n_matched"), F.max("size").alias("size"), F.array_sort(F.collect_list(entry)).alias("terms"))
+    return packed.select(
         "file_name", "n_matched", "size",
-        F.coalesce(F.transform("terms", lambda t: t["i"]), F.array().cast("array<int>")).alias("c_indices"),
-        F.coalesce(
-            F.transform("terms", lambda t: t["s"] / F.col("n_matched")), F.array().cast("array<double>")
-        ).alias("c_values"),
+        F.transform("terms", lambda t: t["i"]).alias("c_indices"),
+        F.transform("terms", lambda t: t["s"] / F.col("n_matched")).alias("c_values"),
     )
 
 
@@ -144,147 +145,155 @@ def mixture_profiles(mixtures: DataFrame, seeds: DataFrame, vector: str = "topic
 
 
 # ---------------------------------------------------------------------------------------
-# Exact top-k for every reader: blocked scoring.
+# Every reader against every document, in blocks.
 # ---------------------------------------------------------------------------------------
 
-_BLOCK_SCHEMA = "file_name string, label double, cosine double"
-
-
-def _sig_round(x: np.ndarray, digits: int = 12) -> np.ndarray:
-    out = np.zeros_like(x)
-    nz = np.isfinite(x) & (x != 0)
-    mag = np.power(10.0, np.floor(np.log10(np.abs(x[nz]))))
-    out[nz] = np.round(x[nz] / mag, digits - 1) * mag
-    out[~np.isfinite(x)] = np.nan
-    return out
-
-
-def _block_frame(names, labels, cosines) -> pd.DataFrame:
-    """Result rows with plain NumPy-backed columns (NaN cosine becomes null)."""
-    return pd.DataFrame({
-        "file_name": pd.Series(names, dtype=object),
-        "label": pd.Series(np.asarray(labels, dtype=np.float64)),
-        "cosine": pd.Series(np.asarray(cosines, dtype=np.float64)),
-    })
-
-
-def _score_block(k: int, near_ties: bool, chunk: int = 512):
-    def score(docs: pd.DataFrame, profiles: pd.DataFrame) -> pd.DataFrame:
-        if docs.empty or profiles.empty:
-            return _block_frame([], np.zeros(0), np.zeros(0))
-        size = int(profiles["size"].max())
-        cmat = np.zeros((len(profiles), max(size, 1)))
-        for j, (ci, cv) in enumerate(zip(profiles["c_indices"], profiles["c_values"])):
-            cmat[j, np.asarray(ci, dtype=np.int64)] = np.asarray(cv, dtype=np.float64)
-        cnorm = np.sqrt((cmat * cmat).sum(axis=1))
-        n = len(docs)
-        dots = np.zeros((len(profiles), n))
-        dnorm = np.zeros(n)
-        all_idx = list(docs["indices"])
-        all_val = list(docs["values"])
-        for lo in range(0, n, chunk):
-            hi = min(n, lo + chunk)
-            lengths = np.array([len(i) for i in all_idx[lo:hi]], dtype=np.int64)
-            if lengths.sum() == 0:
-                continue
-            idx = np.concatenate([np.asarray(i, dtype=np.int64) for i in all_idx[lo:hi]])
-            val = np.concatenate([np.asarray(v, dtype=np.float64) for v in all_val[lo:hi]])
-            rows = np.repeat(np.arange(hi - lo), lengths)
-            dnorm[lo:hi] = np.sqrt(np.bincount(rows, weights=val * val, minlength=hi - lo))
-            inside = idx < cmat.shape[1]
-            contrib = cmat[:, idx[inside]] * val[inside]
-            for j in range(len(profiles)):
-                dots[j, lo:hi] = np.bincount(rows[inside], weights=contrib[j], minlength=hi - lo)
-        labels = docs["label"].to_numpy(dtype=np.float64)
-        out = []
-        for j, (name, seeds) in enumerate(zip(profiles["file_name"], profiles["seed_labels"])):
-            denom = dnorm * cnorm[j]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                cos = np.where(denom > 0, dots[j] / denom, np.nan)
-            keep = ~np.isin(labels, np.asarray(seeds, dtype=np.float64))
-            cand_cos, cand_lab = cos[keep], labels[keep]
-            key = _sig_round(cand_cos) if near_ties else cand_cos
-            # Order: cosine descending with nulls last, then label ascending.
-            order = np.lexsort((cand_lab, np.where(np.isnan(key), np.inf, -key)))[:k]
-            out.append((str(name), cand_lab[order], cand_cos[order]))
-        names = [nm for nm, lab, _ in out for _ in range(len(lab))]
-        return _block_frame(names, np.concatenate([lab for _, lab, _ in out]),
-                            np.concatenate([c for _, _, c in out]))
-
-    return score
-
-
-def top_cosine_per_reader(
-    docs: DataFrame,
-    profiles: DataFrame,
-    k: int = 20,
-    docs_per_block: int = 4096,
-    readers_per_block: int = 64,
-    near_ties: bool = True,
-) -> DataFrame:
-    """Exact ``k`` best candidates per reader: ``file_name, position, label, cosine``.
-
-    ``docs`` are distinct candidate rows ``label, indices, values``; ``profiles`` are
-    sparse centroids ``file_name, size, c_indices, c_values, seed_labels``. Every reader must see every document, so
-    the scoring is a blocked matrix product: documents are cut into blocks of at most
-    ``docs_per_block`` rows and readers into blocks of ``readers_per_block``; each
-    (document block, reader block) pair meets in one task, which scores it with NumPy and
-    keeps each reader's ``k`` best. A final per-reader top-k (with a map-side group limit)
-    merges the blocks. Memory per task is bounded by the two block sizes, and nothing is
-    broadcast.
+BLOCK_ENTRIES = 2_000_000  # vector entries of documents, and of profiles, that meet in one task
+
+
+def _cosines(docs: pd.DataFrame, readers: pd.DataFrame):
+    """Yields each reader's row and its cosine with every document (NaN where a norm is zero).
+
+    Memory is a few numbers for each vector entry of ``docs``, whatever the vocabulary.
     """
-    n_docs = docs.count()
-    n_readers = profiles.count()
-    if n_docs == 0 or n_readers == 0:
-        return docs.sparkSession.createDataFrame([], "file_name string, position int, label double, cosine double")
-    doc_blocks = max(1, math.ceil(n_docs / docs_per_block))
-    reader_blocks = max(1, math.ceil(n_readers / readers_per_block))
-    d = docs.select(
-        "label", "indices", "values",
-        F.pmod(F.xxhash64("label", "indices", "values"), F.lit(doc_blocks)).cast("int").alias("db"),
-        F.explode(F.sequence(F.lit(0), F.lit(reader_blocks - 1)).cast("array<int>")).alias("rb"),
-    )
-    p = profiles.select(
-        "file_name", "size", "c_indices", "c_values", "seed_labels",
-        F.pmod(F.xxhash64("file_name"), F.lit(reader_blocks)).cast("int").alias("rb"),
-        F.explode(F.sequence(F.lit(0), F.lit(doc_blocks - 1)).cast("array<int>")).alias("db"),
-    )
-    # Both sides carry (db int, rb int) keys, so matching blocks meet in one group.
-    scored = (
-        d.groupBy("db", "rb")
-        .cogroup(p.groupBy("db", "rb"))
-        .applyInPandas(_score_block(k, near_ties), _BLOCK_SCHEMA)
-    )
-    cosine_key = tolerant_key(F.col("cosine")) if near_ties else F.col("cosine")
-    order = [F.desc_nulls_last(cosine_key), F.asc("label")]
-    top = top_per_group(scored, ["file_name"], order, k)
+    lengths = docs["indices"].map(len).to_numpy(dtype=np.int64)
+    indices = np.concatenate([np.asarray(x, dtype=np.int64) for x in docs["indices"]])
+    values = np.concatenate([np.asarray(x, dtype=np.float64) for x in docs["values"]])
+    rows = np.repeat(np.arange(len(docs)), lengths)
+    norms = np.sqrt(np.bincount(rows, weights=values * values, minlength=len(docs)))
+    terms, column = np.unique(indices, return_inverse=True)
+    for reader in readers.itertuples(index=False):
+        c_indices, c_values = np.asarray(reader.c_indices, dtype=np.int64), np.asarray(reader.c_values, dtype=np.float64)
+        shared = np.isin(c_indices, terms)
+        profile = np.zeros(len(terms))
+        profile[np.searchsorted(terms, c_indices[shared])] = c_values[shared]
+        dots = np.bincount(rows, weights=profile[column] * values, minlength=len(docs))
+        scale = norms * np.sqrt((c_values * c_values).sum())
+        yield reader, np.divide(dots, scale, out=np.full(len(docs), np.nan), where=scale > 0)
+
+
+def _per_reader_and_block(docs: DataFrame, profiles: DataFrame, seeds: DataFrame, summarise, schema: str) -> DataFrame:
+    """``summarise(reader, labels, cosines)`` of every reader with the unread documents of every block.
+
+    Documents and readers are dealt into blocks of about ``BLOCK_ENTRIES`` vector entries, and
+    each pair of blocks meets in one task. A seed row goes only to the block of its reader
+    and label, so long seed lists and popular documents are spread. ``summarise`` returns a
+    data frame for ``schema``.
+    """
+    spark = docs.sparkSession
+    docs = write_parquet(docs.select("label", "indices", "values"), fresh_path(spark, "candidates"))
+    profiles = write_parquet(profiles, fresh_path(spark, "profiles"))
+    entries = lambda df, column: df.agg(F.sum(F.size(column))).first()[0] or 0
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    doc_blocks = max(least, math.ceil(entries(docs, "indices") / BLOCK_ENTRIES))
+    reader_blocks = max(1, math.ceil(entries(profiles, "c_indices") / BLOCK_ENTRIES))
+    doc_block = F.pmod(F.xxhash64(F.col("label") + 0.0), F.lit(doc_blocks)).cast("int")
+    reader_block = F.pmod(F.xxhash64("file_name"), F.lit(reader_blocks)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt_docs = docs.select("*", doc_block.alias("db"), every(reader_blocks).alias("rb"))
+    dealt_readers = profiles.select("*", every(doc_blocks).alias("db"), reader_block.alias("rb")).unionByName(
+        seeds.select("file_name", "label").distinct().select("*", doc_block.alias("db"), reader_block.alias("rb")),
+        allowMissingColumns=True)
+
+    def meet(block: pd.DataFrame, readers: pd.DataFrame) -> pd.DataFrame:
+        is_seed = readers["label"].notna()
+        read = readers[is_seed].groupby("file_name")["label"].agg(list).to_dict()
+        found = []
+        if len(block):
+            labels = block["label"].to_numpy(dtype=np.float64)
+            for reader, cosines in _cosines(block, readers[~is_seed]):
+                unread = ~np.isin(labels, read.get(reader.file_name, []))
+                found.append(summarise(reader, labels[unread], cosines[unread]))
+        return pd.concat(found) if found else pd.DataFrame(columns=[c.split()[0] for c in schema.split(", ")])
+
+    return dealt_docs.groupBy("db", "rb").cogroup(dealt_readers.groupBy("db", "rb")).applyInPandas(meet, schema)
+
+
+def top_cosine_per_reader(docs: DataFrame, profiles: DataFrame, seeds: DataFrame, k: int = 20,
+                          tolerance: float = 1e-12) -> DataFrame:
+    """Exact ``k`` best unread documents per reader: ``file_name, position, label, cosine``.
+
+    ``docs`` are distinct rows ``label, indices, values``; ``profiles`` are sparse means
+    ``file_name, c_indices, c_values``; ``seeds`` are the read ``file_name, label``. Cosines in
+    a run whose neighbours differ by at most ``tolerance`` (relative) count as equal and go by
+    label; null cosines come last. Each block of documents keeps ``k`` rows per reader.
+    """
+    def best(reader, labels, cosines):
+        order = np.lexsort((labels, -cosines))  # NaN sorts last
+        ranked = cosines[order]
+        above, below = ranked[:-1], ranked[1:]
+        apart = (above - below > tolerance * np.abs(above)) | (np.isnan(below) & ~np.isnan(above))
+        run = np.concatenate([[0], np.cumsum(apart)])[:len(order)]
+        order = order[np.lexsort((labels[order], run))][:k]
+        return pd.DataFrame({"file_name": reader.file_name, "label": labels[order], "cosine": cosines[order]})
+
+    scored = _per_reader_and_block(docs, profiles, seeds, best, "file_name string, label double, cosine double")
+    scored = scored.withColumn("cosine", F.nanvl("cosine", F.lit(None).cast("double")))
+    scored = write_parquet(scored, fresh_path(docs.sparkSession, "block-scores"))
+    by_cosine = [F.desc_nulls_last("cosine"), F.asc("label")]
+    # Rows well below the k-th best cosine cannot be in its run.
+    kth = top_per_group(scored, ["file_name"], by_cosine, k).groupBy("file_name").agg(
+        F.when(F.count("cosine") == k, F.min("cosine")).alias("kth"))
+    near = scored.join(kth, "file_name").where(
+        F.col("kth").isNull() | (F.col("cosine") >= F.col("kth") - 1e-9 * F.abs("kth")))
+    in_order = Window.partitionBy("file_name").orderBy(*by_cosine)
+    above = F.lag("cosine").over(in_order)
+    apart = above.isNotNull() & (F.col("cosine").isNull() | (above - F.col("cosine") > tolerance * F.abs(above)))
+    runs = near.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(
+        in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    top = top_per_group(runs, ["file_name"], [F.asc("run"), F.asc("label")], k)
     return top.select("file_name", F.col("position").cast("int"), "label", "cosine")
 
 
 def recommend_documents_per_reader(docs: DataFrame, seeds: DataFrame, k: int = 20) -> DataFrame:
     """For every reader, the ``k`` unread documents closest to its profile by term-count cosine."""
-    profiles = _sparse_profiles(docs, seeds)
-    seed_sets = seeds.groupBy("file_name").agg(F.collect_set("label").alias("seed_labels"))
-    sparse = profiles.join(seed_sets, "file_name").select("file_name", "size", "c_indices", "c_values", "seed_labels")
-    candidates = _without_zeros(docs).distinct()
-    return top_cosine_per_reader(candidates, sparse, k)
+    profiles = _sparse_profiles(docs, seeds).select("file_name", "c_indices", "c_values")
+    return top_cosine_per_reader(_without_zeros(docs).distinct(), profiles, seeds, k)
 
 
 def recommend_by_mixture_per_reader(mixtures: DataFrame, seeds: DataFrame, k: int = 20,
                                     vector: str = "topic_distribution") -> DataFrame:
     """For every reader, the ``k`` unread documents closest by topic-mixture cosine."""
-    profiles = mixture_profiles(mixtures, seeds, vector)
-    seed_sets = seeds.groupBy("file_name").agg(F.collect_set("label").alias("seed_labels"))
-    dense = profiles.join(seed_sets, "file_name").select(
-        "file_name", F.size("centroid").alias("size"),
-        F.sequence(F.lit(0), F.size("centroid") - 1).alias("c_indices"), F.col("centroid").alias("c_values"),
-        "seed_labels")
-    candidates = mixtures.select(
-        "label",
-        F.sequence(F.lit(0), F.size(vector) - 1).alias("indices"),
-        F.col(vector).alias("values"),
-    ).distinct()
-    return top_cosine_per_reader(candidates, dense, k, near_ties=False)
+    places = lambda column: F.sequence(F.lit(0), F.size(column) - 1)
+    profiles = mixture_profiles(mixtures, seeds, vector).select(
+        "file_name", places("centroid").alias("c_indices"), F.col("centroid").alias("c_values"))
+    candidates = mixtures.select("label", places(vector).alias("indices"), F.col(vector).alias("values")).distinct()
+    return top_cosine_per_reader(candidates, profiles, seeds, k, tolerance=0.0)
+
+
+def holdout_positions(docs: DataFrame, seeds: DataFrame, k: int = 20) -> DataFrame:
+    """Hides each reader's last liked document and looks where the recommender puts it.
+
+    ``seeds`` are ``file_name, line_no, label``. The hidden label is the last that names a
+    document; all its seed rows are taken out, and the others form the profile. Returns
+    ``file_name, label, cosine, position, n_candidates, hit`` for readers with a profile left:
+    ``position`` is 1 plus the number of unread documents whose cosine is more than 1e-9
+    higher (null without a cosine), and ``hit`` says whether it is at most ``k``.
+    """
+    known = seeds.join(docs.select("label").distinct(), "label", "left_semi")
+    hidden = known.groupBy("file_name").agg(F.max(F.struct("line_no", "label"))["label"].alias("hidden"))
+    rest = seeds.join(hidden, "file_name").where("label != hidden").select("file_name", "label")
+    candidates = _without_zeros(docs).distinct()
+    profiles = _sparse_profiles(docs, rest)
+    centroid = sparse_to_dense(F.col("c_indices"), F.col("c_values"), F.col("size"))
+    own = profiles.select("file_name", centroid.alias("centroid")).join(hidden, "file_name").join(
+        candidates, F.col("hidden") == F.col("label"))
+    dot = sparse_dense_dot(F.col("indices"), F.col("values"), F.col("centroid"))
+    own = own.groupBy("file_name", "label").agg(
+        F.max(cosine(dot, sparse_norm(F.col("values")), dense_norm(F.col("centroid")))).alias("own"))
+    own = write_parquet(own, fresh_path(docs.sparkSession, "hidden-documents"))
+
+    def higher(reader, labels, cosines):
+        above = (cosines > reader.own + 1e-9).sum()
+        return pd.DataFrame({"file_name": [reader.file_name], "above": [above], "n": [len(labels)]})
+
+    profiles = profiles.join(own.select("file_name", "own"), "file_name").select("file_name", "c_indices", "c_values", "own")
+    counts = _per_reader_and_block(candidates, profiles, rest, higher, "file_name string, above long, n long")
+    totals = counts.groupBy("file_name").agg(F.sum("above").alias("above"), F.sum("n").alias("n_candidates"))
+    position = F.when(F.col("own").isNotNull(), F.col("above") + 1)
+    return own.join(totals, "file_name").select(
+        "file_name", "label", F.col("own").alias("cosine"), position.alias("position"), "n_candidates",
+        F.coalesce(position <= k, F.lit(False)).alias("hit"))
 
 
 def recommend_embeddings(stored: DataFrame, seed_ids: list[int], id_col: str = "vec_id",

@@ -6,22 +6,25 @@ Each job takes its input and output locations as arguments. Inputs are line tabl
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flockline.operators import communities as cm
-from flockline.operators import graph, recommend, relational, topics
+from flockline.operators import deliveries, graph, post_terms, recommend, relational, topics
+from flockline.session import fresh_path
 from flockline.sources import corpus, follows, posts
 from flockline.sources.lines import load_line_table, load_text_files, read_lines
-from flockline.sources.sinks import write_parquet
+from flockline.sources.sinks import latest_posts, write_parquet
 
 
-def _lines(spark: SparkSession, path: str, input_format: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str, input_format: str, numbered: bool = False) -> DataFrame:
     if input_format == "lines":
         return load_line_table(spark, path)
     if input_format == "text":
-        return load_text_files(spark, path)
+        return load_text_files(spark, path, numbered)
     raise ValueError("input_format must be 'lines' or 'text'")
 
 
@@ -73,32 +76,116 @@ def link_rank_report(spark: SparkSession, source: str, output: str, input_format
 
 
 def topic_recommend_job(spark: SparkSession, corpus_source: str, seed_source: str, output: str,
-                        seed_file: str) -> DataFrame:
+                        seed_file: str | None = None, input_format: str = "lines") -> DataFrame:
     """The topic job: fit online LDA, report it, store the model and mixtures, recommend.
 
     Writes ``quality`` (log likelihood and perplexity), ``topics`` (top three terms per
     topic), the model under ``model`` (replacing an earlier one) and ``document_topics``
     (``label, topic_distribution``; fails if it exists). Returns ``label, cosine`` for the
-    reader ``seed_file``.
+    reader ``seed_file``; without it, all files of ``seed_source`` are one reader's.
     """
-    docs = corpus.read_term_counts(load_line_table(spark, corpus_source))
+    docs = corpus.read_term_counts(_lines(spark, corpus_source, input_format))
     train = topics.sparse_corpus(docs, f"{output}/_state/corpus", overwrite=True)
     model = topics.fit_lda_online(train)
     write_parquet(topics.fit_quality(model, train), f"{output}/quality", mode="overwrite")
     write_parquet(topics.describe_topics(model, 3), f"{output}/topics", mode="overwrite")
     topics.save_topic_model(model, f"{output}/model", overwrite=True)
     mixtures = write_parquet(topics.document_topics(model, train), f"{output}/document_topics")
-    seeds = corpus.read_seed_ids(load_line_table(spark, seed_source), [seed_file])
+    seeds = corpus.read_seed_ids(_lines(spark, seed_source, input_format), [seed_file] if seed_file else None)
     return recommend.recommend_by_mixture(mixtures, seeds)
 
 
-def em_topic_job(spark: SparkSession, source: str, output: str) -> DataFrame:
+def em_topic_job(spark: SparkSession, source: str, output: str, input_format: str = "lines") -> DataFrame:
     """The EM topic job: number the dense corpus, fit three-topic EM LDA, save the model
     (failing if the folder exists), load it back and return its topic-term matrix."""
-    docs = corpus.read_dense_counts(load_line_table(spark, source))
+    docs = corpus.read_dense_counts(_lines(spark, source, input_format, numbered=True))
     docs = write_parquet(docs, f"{output}/documents", mode="overwrite")
     model = topics.fit_lda_em(topics.dense_corpus(docs))
     topics.save_topic_model(model, f"{output}/model", overwrite=False)
     loaded = topics.load_topic_model(spark, f"{output}/model")
     matrix = topics.topic_term_matrix(loaded, spark)
     return write_parquet(matrix, f"{output}/topic_terms", mode="overwrite")
+
+
+LINE_CHECKS = {
+    "follow_lines": follows.parse_follow_lines,
+    "post_lines": posts.parse_post_lines,
+    "term_count_lines": corpus.parse_term_count_lines,
+    "dense_count_lines": corpus.check_dense_lines,
+}
+
+
+def delivery_audit_job(spark: SparkSession, sources: Mapping[str, str], output: str,
+                       input_format: str = "lines") -> DataFrame:
+    """Audits every delivered file: its lines, its unusable lines and the earlier file it repeats.
+
+    ``sources`` maps kinds of lines (the keys of ``LINE_CHECKS``) to their locations. Writes
+    ``table_name, file_name, landed_at, n_lines, n_rejected, copy_of`` to ``output``, which must be new.
+    """
+    summaries = [
+        deliveries.summarise_files(LINE_CHECKS[kind](_lines(spark, path, input_format, numbered=True)))
+        .withColumn("table_name", F.lit(kind))
+        for kind, path in sources.items()
+    ]
+    files = write_parquet(reduce(DataFrame.unionByName, summaries), fresh_path(spark, "delivered-files"))
+    return write_parquet(deliveries.name_copies(files), output)
+
+
+def post_corpus_job(spark: SparkSession, source: str, output: str, input_format: str = "lines") -> DataFrame:
+    """Turns post dumps into a term-count corpus for the topic jobs.
+
+    Takes the latest version of every post. Writes ``vocabulary`` (``term, number``), ``corpus``
+    (LIBSVM text, one line per post) and ``terms`` (``label, term, occurrences``) under
+    ``output``, which must be new, and returns ``terms``.
+    """
+    latest = latest_posts(posts.read_posts_with_origin(_lines(spark, source, input_format, numbered=True)))
+    terms = write_parquet(post_terms.post_terms(latest), fresh_path(spark, "post-terms"))
+    numbers = write_parquet(post_terms.vocabulary(terms), f"{output}/vocabulary")
+    post_terms.corpus_lines(terms, numbers).write.text(f"{output}/corpus")
+    return write_parquet(terms.join(F.broadcast(numbers), "term").select("label", "term", "occurrences"), f"{output}/terms")
+
+
+def post_topic_job(spark: SparkSession, source: str, output: str, input_format: str = "lines") -> DataFrame:
+    """Finds ten topics in the posts and returns their three heaviest words: ``topic, rank, term, weight``.
+
+    Adds a row to ``quality``, replaces ``model`` and writes the mixture of every post to
+    ``document_topics`` (fails if it exists), all under ``output``.
+    """
+    prepared = fresh_path(spark, "post-corpus")
+    post_corpus_job(spark, source, prepared, input_format)
+    numbers = spark.read.parquet(f"{prepared}/vocabulary")
+    train = topics.load_sparse_corpus(spark, f"{prepared}/corpus", numbers.count())
+    model = topics.fit_lda_online(train)
+    write_parquet(topics.fit_quality(model, train), f"{output}/quality", mode="append")
+    topics.save_topic_model(model, f"{output}/model", overwrite=True)
+    write_parquet(topics.document_topics(model, train), f"{output}/document_topics")
+    heaviest = topics.describe_topics(model, 3).withColumn("number", F.col("term_index") + 1)
+    return heaviest.join(numbers, "number").select("topic", "rank", "term", "weight")
+
+
+def topic_count_job(spark: SparkSession, source: str, output: str, input_format: str = "lines") -> DataFrame:
+    """Compares 3, 10 and 30 topics on held-out documents, those whose label is divisible by 10.
+
+    Adds the comparison to ``scores`` under ``output`` and replaces ``model`` by the best one.
+    """
+    docs = topics.sparse_corpus(corpus.read_term_counts(_lines(spark, source, input_format)))
+    scores, best = topics.compare_topic_counts(docs, F.pmod(F.floor("label"), F.lit(10)) == 0)
+    write_parquet(scores, f"{output}/scores", mode="append")
+    if best is not None:
+        topics.save_topic_model(best, f"{output}/model", overwrite=True)
+    return scores
+
+
+def recommender_holdout_job(spark: SparkSession, corpus_source: str, seed_source: str, output: str,
+                            input_format: str = "lines") -> DataFrame:
+    """Tests the recommender on one hidden document per reader.
+
+    Writes ``positions`` (see :func:`flockline.operators.recommend.holdout_positions`) and
+    ``hit_rate`` (``n_readers, hit_rate``) under ``output``, which must be new; returns the positions.
+    """
+    docs = corpus.read_term_counts(_lines(spark, corpus_source, input_format))
+    seeds = corpus.read_seed_ids(_lines(spark, seed_source, input_format, numbered=True), with_line_no=True)
+    positions = write_parquet(recommend.holdout_positions(docs, seeds), f"{output}/positions")
+    rate = positions.agg(F.count(F.lit(1)).alias("n_readers"), F.avg(F.col("hit").cast("int")).alias("hit_rate"))
+    write_parquet(rate, f"{output}/hit_rate")
+    return positions

@@ -103,6 +103,11 @@ def dense_line_rejects(spark: SparkSession, folder: str, table: str | None = Non
     return _quarantined(corpus.dense_line_rejects(_lines(spark, folder, "dense_count_lines")), table)
 
 
+def delivery_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    sources = {kind: table_path(folder, kind) for kind in jobs.LINE_CHECKS}
+    return jobs.delivery_audit_job(spark, sources, fresh_path(spark, "delivery-audit"))
+
+
 # --- Posts and lines ------------------------------------------------------------------------
 
 def posts_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,6 +197,14 @@ def follower_counts(spark: SparkSession, folder: str) -> DataFrame:
     return graph.follower_counts(_edges(spark, folder))
 
 
+def follower_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.follower_growth(follows.read_follows_with_origin(_lines(spark, folder, "follow_lines")))
+
+
+def followee_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.followee_suggestions(_edges(spark, folder))
+
+
 def dangling_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return graph.dangling_accounts(_edges(spark, folder))
 
@@ -348,6 +361,23 @@ def em_topic_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.em_topic_job(spark, table_path(folder, "dense_count_lines"), fresh_path(spark, "em-job"))
 
 
+def post_corpus_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.post_corpus_job(spark, table_path(folder, "post_lines"), fresh_path(spark, "post-corpus-job"))
+
+
+def post_topic_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.post_topic_job(spark, table_path(folder, "post_lines"), fresh_path(spark, "post-topic-job"))
+
+
+def topic_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.topic_count_job(spark, table_path(folder, "term_count_lines"), fresh_path(spark, "topic-count-job"))
+
+
+def recommender_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.recommender_holdout_job(
+        spark, table_path(folder, "term_count_lines"), table_path(folder, "seed_lines"), fresh_path(spark, "holdout-job"))
+
+
 # --- Streams (run to completion over the files present, then read the sink) -------------------------
 
 def _stream(spark, folder, name):

@@ -97,8 +97,9 @@ def parse_dense_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_width_check(parsed: DataFrame) -> DataFrame:
-    """Add ``bad_width`` for numeric lines whose field count is not the most common one."""
+def check_dense_lines(lines: DataFrame) -> DataFrame:
+    """Parsed dense lines, with ``bad_width`` for numeric ones whose field count is not the most common."""
+    parsed = parse_dense_lines(lines)
     widths = parsed.where(F.col("reason").isNull()).groupBy("width").agg(F.count(F.lit(1)).alias("n"))
     # Most common width; ties go to the smaller width. One row, joined as a broadcast scalar.
     mode = widths.agg(F.max_by("width", F.struct("n", -F.col("width"))).alias("mode_width"))
@@ -115,7 +116,7 @@ def read_dense_counts(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     Valid lines are ordered by ``file_name`` (byte order) then ``line_no``; ``doc_id`` is
     the 0-based position in that order across all files, without gaps.
     """
-    checked = apply_error_policy(_with_width_check(parse_dense_lines(lines)), "dense", on_error)
+    checked = apply_error_policy(check_dense_lines(lines), "dense", on_error)
     valid = checked.where(F.col("reason").isNull()).select("file_name", "line_no", "features")
     numbered = with_row_index(valid, [F.col("file_name"), F.col("line_no")], "doc_id")
     return numbered.select("doc_id", "features")
@@ -123,13 +124,13 @@ def read_dense_counts(lines: DataFrame, on_error: str = "drop") -> DataFrame:
 
 def dense_line_rejects(lines: DataFrame) -> DataFrame:
     """Quarantine rows for dense lines with a non-number or the wrong field count."""
-    checked = _with_width_check(parse_dense_lines(lines))
+    checked = check_dense_lines(lines)
     return checked.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", F.col("value").alias("raw"), "reason"
     )
 
 
-def read_seed_ids(lines: DataFrame, files: list[str] | None = None) -> DataFrame:
+def read_seed_ids(lines: DataFrame, files: list[str] | None = None, with_line_no: bool = False) -> DataFrame:
     """Liked document ids ``file_name string, label double``, one row per seed line.
 
     Blank and ``#`` lines are skipped, as are lines whose first space-separated token is
@@ -140,6 +141,5 @@ def read_seed_ids(lines: DataFrame, files: list[str] | None = None) -> DataFrame
     text = control_trim(F.col("value"))
     first = F.get(F.split(text, " ", -1), 0)
     keep = (text != "") & ~text.startswith("#") & is_decimal(first)
-    return lines.where(F.coalesce(keep, F.lit(False))).select(
-        "file_name", first.try_cast("double").alias("label")
-    )
+    columns = ["file_name", "line_no"] if with_line_no else ["file_name"]
+    return lines.where(F.coalesce(keep, F.lit(False))).select(*columns, first.try_cast("double").alias("label"))

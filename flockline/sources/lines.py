@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flockline.functions.text import strip_cr
@@ -15,25 +15,35 @@ def load_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def load_text_files(spark: SparkSession, folder: str) -> DataFrame:
+def load_text_files(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
     """Read every file under ``folder`` as lines, split at LF only.
 
     CRLF lines keep their trailing CR, as in a stored line table. The file path stands in
-    for ``file_name`` and the file's modification time for ``landed_at``. Line positions
-    are not recorded by the text source, so ``line_no`` is null; jobs that need file order
-    must read a stored line table.
+    for ``file_name`` and the file's modification time for ``landed_at``. ``line_no`` is the
+    line's position in its file if ``numbered``, which reads the files twice, and else null.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
         .text(folder)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+        )
     )
-    return raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.col("value"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    )
+    if not numbered:
+        return raw.select("file_name", F.lit(None).cast("bigint").alias("line_no"), "value", "landed_at")
+    # Places rise by one within a split, so each split needs only the number of lines before it.
+    splits = raw.groupBy("file_name", "start").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = splits.select(
+        "file_name", "start", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    # One row for each split of the input files.
+    return raw.join(F.broadcast(shifts), ["file_name", "start"]).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "value", "landed_at")
 
 
 def read_lines(lines: DataFrame) -> DataFrame:

@@ -68,6 +68,12 @@ class VersionedTable:
 POST_VERSION_ORDER = ("has_landed", "landed_at", "file_name", "line_no")
 
 
+def latest_posts(versions: DataFrame) -> DataFrame:
+    """The version of each post that landed last (no time counts as oldest), then by file name and line."""
+    versions = versions.withColumn("has_landed", F.col("landed_at").isNotNull())
+    return latest_versions(versions, "label", POST_VERSION_ORDER, ["content", "file_name", "line_no", "landed_at"])
+
+
 def merge_posts_latest(versions: DataFrame, table_path: str) -> DataFrame:
     """Upsert post versions (``label, content, file_name, line_no, landed_at``) by label.
 
@@ -82,9 +88,7 @@ def merge_posts_latest(versions: DataFrame, table_path: str) -> DataFrame:
     combined = versions.select(*cols)
     if current is not None:
         combined = combined.unionByName(current.select(*cols))
-    combined = combined.withColumn("has_landed", F.col("landed_at").isNotNull())
-    latest = latest_versions(combined, "label", POST_VERSION_ORDER, ["content", "file_name", "line_no", "landed_at"])
-    return table.commit(version + 1, latest)
+    return table.commit(version + 1, latest_posts(combined))
 
 
 def merge_follow_edges(edges: DataFrame, table_path: str) -> DataFrame:

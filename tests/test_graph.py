@@ -130,3 +130,23 @@ def test_top_ranked_and_rank_order_positions(spark):
     assert [(r.position, r.id) for r in graph.top_ranked(ranks, 3).collect()] == [(1, "c"), (2, "a"), (3, "b")]
     ordered = graph.rank_order(ranks.withColumn("id", F.col("id")))
     assert [(r.position, r.id) for r in ordered.orderBy("position").collect()] == [(1, "c"), (2, "a"), (3, "b"), (4, "d")]
+
+
+def test_growth_counts_a_pair_on_its_first_day(spark):
+    rows = [(1, 9, "2026-10-01 23:59:59"), (1, 9, "2026-10-05 00:00:00"), (2, 9, "2026-10-02 00:00:00"),
+            (3, 9, None), (9, 9, "2026-10-02 12:00:00"), (1, 2, None)]
+    sightings = spark.createDataFrame(rows, "src long, dst long, t string").selectExpr("src", "dst", "to_timestamp(t) AS landed_at")
+    got = sorted((r.id, str(r.day), r.new_followers, r.followers_so_far) for r in graph.follower_growth(sightings).collect())
+    assert got == [(2, "None", 1, 1), (9, "2026-10-01", 1, 2), (9, "2026-10-02", 2, 4), (9, "None", 1, 1)]
+
+
+def test_followee_suggestions_equal_plain_python(spark):
+    pairs = [(a, b) for a in range(60) for b in range(60) if (a * 7 + b * 11) % 13 == 0 or b == 3]
+    edges = spark.createDataFrame(pairs + pairs[:50], "src long, dst long")
+    follows = {a: {y for x, y in pairs if x == a and y != a} for a in range(60)}
+    expected = set()
+    for user, followed in follows.items():
+        via = {c: sum(c in follows[f] for f in followed) for c in range(60) if c != user and c not in followed}
+        best = sorted((-n, c) for c, n in via.items() if n)[:10]
+        expected |= {(user, i, c, -n) for i, (n, c) in enumerate(best, 1)}
+    assert {tuple(r) for r in graph.followee_suggestions(edges).collect()} == expected

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from flockline.operators.ordering import tolerant_key, top_per_group, with_row_index
+from flockline.operators.ordering import top_per_group, with_row_index, with_tie_value
 
 
 def test_row_index_is_gap_free_across_partitions(spark):
@@ -17,5 +17,5 @@ def test_row_index_is_gap_free_across_partitions(spark):
 def test_top_per_group_with_near_ties(spark):
     df = spark.createDataFrame(
         [("g", 1, 1.0), ("g", 2, 1.0 + 1e-15), ("g", 3, 0.5), ("h", 4, 2.0)], "g string, id long, x double")
-    top = top_per_group(df, ["g"], [F.desc(tolerant_key(F.col("x"))), F.asc("id")], 2)
+    top = top_per_group(with_tie_value(df, "x"), ["g"], [F.desc("tie_value"), F.asc("id")], 2)
     assert sorted((r.g, r.position, r.id) for r in top.collect()) == [("g", 1, 1), ("g", 2, 2), ("h", 1, 4)]

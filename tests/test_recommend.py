@@ -60,16 +60,12 @@ def test_set_difference_keeps_one_copy(spark):
     assert [(r.label, list(r.indices)) for r in got] == [(2.0, [1])]
 
 
-def test_blocked_top_k_matches_single_reader_scoring(spark, sf001):
+def test_blocked_top_k_matches_single_reader_scoring(spark, sf001, monkeypatch):
+    monkeypatch.setattr(recommend, "BLOCK_ENTRIES", 5000)  # many blocks of documents and of readers
     docs = queries._docs(spark, sf001).persist()
     seeds = queries._seeds(spark, sf001).persist()
-    profiles = recommend._sparse_profiles(docs, seeds)
-    seed_sets = seeds.groupBy("file_name").agg(F.collect_set("label").alias("seed_labels"))
-    sparse = profiles.join(seed_sets, "file_name").select("file_name", "size", "c_indices", "c_values", "seed_labels")
-    candidates = docs.select("label", "indices", "values").distinct()
-    # Small blocks force many (document block, reader block) groups.
-    top = recommend.top_cosine_per_reader(candidates, sparse, 20, docs_per_block=100, readers_per_block=7)
-    got = {(r.file_name, r.position): (r.label, r.cosine) for r in top.collect()}
+    got = {(r.file_name, r.position): (r.label, r.cosine)
+           for r in recommend.recommend_documents_per_reader(docs, seeds).collect()}
     names = sorted({k[0] for k in got})
     assert len(names) == seeds.join(docs, "label").select("file_name").distinct().count()
     for name in names[:4]:
@@ -79,3 +75,21 @@ def test_blocked_top_k_matches_single_reader_scoring(spark, sf001):
             label, cos = got[(name, pos)]
             assert cos == pytest.approx(row.cosine, abs=1e-9)
             assert label == row.label or cos == pytest.approx(row.cosine, rel=1e-12)
+
+
+def test_near_equal_cosines_go_by_label(spark):
+    # Vectors in one direction: their cosines differ by rounding at most.
+    docs = _sparse_docs(spark, [(1, [0, 1], [1.0, 2.0])] + [(50 - i, [0, 1], [0.1 * i, 0.2 * i]) for i in range(1, 40)]
+                        + [(60, [0], [1.0]), (61, [], [])])
+    rows = recommend.recommend_documents_per_reader(docs, _seeds(spark, [1]), 41).collect()
+    assert [r.label for r in sorted(rows, key=lambda r: r.position)] == [*range(11, 50), 60, 61]
+    assert [r.cosine for r in rows if r.label == 61] == [None]
+
+
+def test_hidden_document_position(spark):
+    docs = _sparse_docs(spark, [(1, [0], [1.0]), (2, [0, 1], [1.0, 1.0]), (3, [0], [2.0]), (4, [1], [1.0]), (5, [], [])])
+    rows = [("a", 0, 1), ("a", 1, 2), ("a", 2, 9), ("b", 0, 2), ("c", 0, 1), ("c", 1, 5), ("d", 0, 2), ("d", 1, 1), ("d", 2, 2)]
+    seeds = spark.createDataFrame([(f, n, float(x)) for f, n, x in rows], "file_name string, line_no long, label double")
+    got = {r.file_name: tuple(r)[1:] for r in recommend.holdout_positions(docs, seeds, k=1).collect()}
+    near = pytest.approx(0.5 ** 0.5)
+    assert got == {"a": (2.0, near, 2, 4, False), "c": (5.0, None, None, 4, False), "d": (2.0, near, 2, 4, False)}
