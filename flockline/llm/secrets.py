@@ -29,6 +29,9 @@ ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}|^sk_live_[A-Za-z
 #: What the forest looks at.
 FEATURES = ["length", "digits", "capitals", "distinct", "transitions", "letter_runs", "covered", "example_path", "secret_word", "other_word", "assigned"]
 
+#: Distinct findings that the forest is trained on at most: harmless ones and secrets.
+MOST_TRAINING = (20_000, 20_000)
+
 
 def candidates(documents: DataFrame) -> DataFrame:
     """One row for each distinct candidate of each whole text: doc_id, path, value, before, after.
@@ -73,17 +76,30 @@ def sure_label() -> Column:
     return F.when(F.col("value").rlike(ISSUED), 1.0).when(harmless, 0.0).when(assigned, 1.0)
 
 
-def train(labelled: DataFrame, most: int = 20_000) -> RandomForestClassificationModel | float:
+def training_rows(labelled: DataFrame, most: tuple[int, int] = MOST_TRAINING) -> DataFrame:
+    """The label and features of distinct findings, at most so many with 0 and with 1 as ``most`` says.
+
+    Those with the lowest hashes are taken of each label apart, so a rare label is never missing
+    and copies of one value take a single place.
+    """
+    rows = labelled.where("label is not null").select(F.xxhash64("value", *FEATURES).alias("_order"), F.col("label").cast("double").alias("label"), *FEATURES).distinct()
+    parts = [rows.where(F.col("label") == k).orderBy("_order", *FEATURES).limit(most[k]) for k in (0, 1)]
+    return parts[0].union(parts[1]).drop("_order")
+
+
+def train(labelled: DataFrame, most: tuple[int, int] = MOST_TRAINING) -> RandomForestClassificationModel | float:
     """Fits the forest to findings with features and ``label`` (1: a secret).
 
-    Of more than ``most`` rows, those with the lowest hashes of their values are taken. With
-    labels of one kind, that label is returned instead, and 0 without any.
+    Both labels weigh the same, however many rows they have. With labels of one kind, that
+    label is returned instead, and 0 without any.
     """
-    sample = labelled.where("label is not null").select("value", "label", *FEATURES).orderBy(F.xxhash64("value"), "value").limit(most).cache()
-    kinds = [x.label for x in sample.select("label").distinct().collect()]
+    sample = training_rows(labelled, most).cache()
+    counts = {x.label: x["count"] for x in sample.groupBy("label").count().collect()}
+    kinds = list(counts)
     if len(kinds) == 2:
-        forest = RandomForestClassifier(featuresCol="_features", numTrees=30, maxDepth=6, seed=5, probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction")
-        kinds = [forest.fit(VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(sample))]
+        weighted = sample.withColumn("_weight", F.when(F.col("label") == 1, counts[0.0] / counts[1.0]).otherwise(1.0))
+        forest = RandomForestClassifier(featuresCol="_features", weightCol="_weight", numTrees=30, maxDepth=6, seed=5, probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction")
+        kinds = [forest.fit(VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(weighted))]
     sample.unpersist()
     return kinds[0] if kinds else 0.0
 
