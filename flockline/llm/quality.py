@@ -21,8 +21,13 @@ LEAST_WORDS, MOST_REPEATED = 20, 30
 RATIOS = {"symbols": 0.02, "shouting": 0.2, "marks": 0.05, "repeated": 0.25, "duplicate_lines": 0.3}
 #: An outlier is over the median by this many times the distance from median to upper quartile.
 SPREADS = 6.0
-#: Groups with fewer documents take the thresholds of their language, or else of all documents.
-LEAST_GROUP = 50
+#: A language's threshold is averaged with that of all documents, and a source's with its
+#: language's. Each counts as its documents, and the wider one as so many.
+WIDER_COUNT = 50
+#: The threshold of all documents is over their median by at most this many times the distance in
+#: ``RATIOS``. A language or source adds at most that distance to the wider threshold, so a source
+#: full of junk cannot set its own.
+MOST_DISTANCES = 2
 
 METRICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks", "n_lines"]
 RESULTS = [*METRICS, "base_failed", "kept"]
@@ -114,11 +119,18 @@ def thresholds(groups: DataFrame) -> DataFrame:
     wide = groups.alias("g").join(by_lang.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang"))).crossJoin(overall.alias("a"))  # one row
 
     def limit(name: str) -> Column:
-        enough = lambda x: F.kll_sketch_get_n_double(x) >= LEAST_GROUP
-        own, lang, every = (F.col(f"{x}.{name}") for x in "gla")
-        sketch = F.when(enough(own), own).when(enough(lang), lang).otherwise(every)
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(x)) for x in (0.5, 0.75))
-        return middle + F.greatest(SPREADS * (upper - middle), F.lit(RATIOS[name]))
+        near = F.lit(RATIOS[name])
+
+        def parts(sketch: Column) -> tuple[Column, Column]:
+            middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(x)) for x in (0.5, 0.75))
+            return middle, F.greatest(SPREADS * (upper - middle), near)
+
+        middle, distance = parts(F.col(f"a.{name}"))
+        most = middle + F.least(distance, MOST_DISTANCES * near)
+        for sketch in (F.col(f"l.{name}"), F.col(f"g.{name}")):
+            (middle, distance), count = parts(sketch), F.kll_sketch_get_n_double(sketch)
+            most = F.least((count * (middle + distance) + WIDER_COUNT * most) / (count + WIDER_COUNT), most + near)
+        return most
 
     return wide.select("g.lang", "g.source", *[limit(name).alias(f"most_{name}") for name in RATIOS])
 
