@@ -14,6 +14,8 @@ CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{{0,60}}[0-9])[A-Za-z0-9+/_-]{
 
 #: Characters before and after a candidate that count as its neighbourhood.
 NEAR = 40
+#: The neighbourhood before a place. A character may take two of Java's, hence twice as many at the start.
+BEFORE = rf"(?<=(\A.{{0,{2 * NEAR}}}|(?![\uDC00-\uDFFF]).{{{NEAR}}}))"
 
 #: Words in a candidate that real secrets lack.
 DICTIONARY = "example sample test dummy default version build release image file path page user admin index data model config chapter section".split()
@@ -33,15 +35,19 @@ FEATURES = ["length", "digits", "capitals", "distinct", "transitions", "letter_r
 MOST_TRAINING = (20_000, 20_000)
 
 
+def occurrences(text: Column, pattern: str) -> Column:
+    """Every place where a text has the pattern, which has no groups: value, before, after."""
+    whole = F.lit(rf"(?s)(?=({pattern})(.{{0,{NEAR}}})){BEFORE}")
+    value, after, before = (F.regexp_extract_all(text, whole, F.lit(k)) for k in (1, 2, 3))
+    return F.arrays_zip(value.alias("value"), before.alias("before"), after.alias("after"))
+
+
 def candidates(documents: DataFrame) -> DataFrame:
-    """One row for each distinct candidate of each whole text: doc_id, path, value, before, after.
+    """One row for each place of a candidate in each whole text: doc_id, path, value, before, after.
 
     ``path`` is the document's source. A null or empty text has no candidate.
     """
-    found = documents.select("doc_id", F.col("source").alias("path"), "text", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))).alias("value"))
-    start = F.instr(F.col("text"), F.col("value"))
-    before = F.substring("text", F.greatest(start - NEAR, F.lit(1)), F.least(start - 1, F.lit(NEAR)))
-    return found.select("doc_id", "path", "value", before.alias("before"), F.substring("text", start + F.length("value"), F.lit(NEAR)).alias("after"))
+    return documents.select("doc_id", F.col("source").alias("path"), F.inline(occurrences(F.col("text"), CANDIDATE)))
 
 
 def with_features(findings: DataFrame) -> DataFrame:
@@ -105,19 +111,21 @@ def train(labelled: DataFrame, most: tuple[int, int] = MOST_TRAINING) -> RandomF
 
 
 def scan(documents: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """The candidates of all documents with ``score`` (0 to 1) and ``is_secret``.
+    """The distinct candidates of each document with ``score`` (0 to 1) and ``is_secret``.
 
-    The forest learns from ``labelled`` findings (path, value, before, after, label), or else
-    from those of the documents themselves that need no judgement. Repeated rows give repeated
-    findings, and an empty table gives none.
+    Every place of a value is scored with its own neighbourhood, and the highest score counts;
+    ``before`` and ``after`` are those of that place. The forest learns from ``labelled`` findings
+    (path, value, before, after, label), or else from those of the documents themselves that need
+    no judgement. Repeated rows give repeated findings, and an empty table gives none.
     """
-    findings = with_features(candidates(documents))
+    findings = with_features(candidates(documents.withColumn("doc_id", F.struct("doc_id", F.monotonically_increasing_id().alias("row")))))
     forest = train(with_features(labelled) if labelled is not None else findings.withColumn("label", sure_label()))
     if isinstance(forest, float):
         scored = findings.withColumn("score", F.lit(forest))
     else:
         scored = forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(findings)).withColumn("score", vector_to_array("_probability")[1])
-    return scored.select("doc_id", "path", "value", "before", "after", "score", (F.col("score") >= 0.5).alias("is_secret"))
+    best = scored.groupBy("doc_id", "path", "value").agg(F.max(F.struct("score", "before", "after")).alias("best"))
+    return best.select("doc_id.doc_id", "path", "value", "best.before", "best.after", "best.score", (F.col("best.score") >= 0.5).alias("is_secret"))
 
 
 def redact(documents: DataFrame, findings: DataFrame, mark: str = "<secret>") -> DataFrame:
