@@ -8,14 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Runs of key characters with a digit among them, at least this long.
-LEAST_LENGTH = 16
-CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{{0,60}}[0-9])[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}"
-
-#: Characters before and after a candidate that count as its neighbourhood.
-NEAR = 40
-#: The neighbourhood before a place. A character may take two of Java's, hence twice as many at the start.
-BEFORE = rf"(?<=(\A.{{0,{2 * NEAR}}}|(?![\uDC00-\uDFFF]).{{{NEAR}}}))"
+from flockline.llm.storage import written
 
 #: Words in a candidate that real secrets lack.
 DICTIONARY = "example sample test dummy default version build release image file path page user admin index data model config chapter section".split()
@@ -26,10 +19,31 @@ OTHER_WORDS = "sha256 sha1 md5 checksum digest commit uuid isbn order card invoi
 EXAMPLE_PATHS = "test example sample fixture docs".split()
 
 #: Issued keys that their beginning gives away.
-ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}|^sk_live_[A-Za-z0-9]{16,}|^xox[abprs]-[A-Za-z0-9-]{10,}|^AIza[A-Za-z0-9_-]{35}$"
+ISSUED = r"(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[pousr]_[A-Za-z0-9]{36,}+|sk_live_[A-Za-z0-9]{16,}+|xox[abprs]-[A-Za-z0-9-]{10,}+|AIza[A-Za-z0-9_-]{35}(?![A-Za-z0-9_-]))"
+
+#: Runs of key characters with a digit among them, at least this long.
+LEAST_LENGTH = 16
+RUN = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}+"
+
+#: What stands before a value that is assigned to a secret's name, and before a password in an address.
+NAMED = rf"(?i:{'|'.join(SECRET_WORDS)})[\w.-]{{0,30}}[\"'`]?\s{{0,20}}(?::=|=>|==?|:)\s{{0,20}}[\"'`]?"
+LOGIN = r"://[^\s:/@\"'<>]{0,200}:"
+PASSWORD = rf"(?<=:)(?<={LOGIN})[^\s/\"'<>]+(?=@)"
+#: Values in quotes reach to the closing quote, and others to a space, a quote, closing marks or the next assignment.
+QUOTED = "|".join(rf"(?<={q})(?:[^{q}\\\r\n]|\\.)++(?={q})" for q in "\"'`")
+BARE = r"(?:[^\s\"'`.,;&)\]}]|(?![.,;&)\]}]{1,4}(?:[\s\"'`]|\z))(?![,;&]\s{0,3}[\w.-]{1,40}\s{0,3}=)[.,;&)\]}])++"
+ASSIGNED = rf"(?<=[\s:=>\"'`])(?=\S)(?<=[:=>]\s{{0,20}}[\"'`]?)(?<={NAMED})(?:{QUOTED}|{BARE})"
+
+#: Assigned values that only stand for one: variables, gaps to fill in, calls and marks.
+STAND_IN = r"^(?:\$[{(].*|\$[A-Z_]+|<.*|\{\{.*|%[sd(].*|.*[(\[]|\W+|(?i:none|null|true|false))$"
+
+#: Characters before and after a candidate that count as its neighbourhood.
+NEAR = 40
+#: The neighbourhood before a place. A character may take two of Java's, hence twice as many at the start.
+BEFORE = rf"(?<=(\A.{{0,{2 * NEAR}}}|(?![\uDC00-\uDFFF]).{{{NEAR}}}))"
 
 #: What the forest looks at.
-FEATURES = ["length", "digits", "capitals", "distinct", "transitions", "letter_runs", "covered", "example_path", "secret_word", "other_word", "assigned"]
+FEATURES = ["length", "digits", "capitals", "distinct", "transitions", "letter_runs", "covered", "example_path", "secret_word", "other_word", "assigned", "symbols", "named"]
 
 #: Distinct findings that the forest is trained on at most: harmless ones and secrets.
 MOST_TRAINING = (20_000, 20_000)
@@ -45,9 +59,13 @@ def occurrences(text: Column, pattern: str) -> Column:
 def candidates(documents: DataFrame) -> DataFrame:
     """One row for each place of a candidate in each whole text: doc_id, path, value, before, after.
 
-    ``path`` is the document's source. A null or empty text has no candidate.
+    Candidates are issued keys, long runs of key characters, values assigned to a secret's name,
+    and passwords in addresses; one may lie within another. ``path`` is the document's source. A
+    null or empty text has no candidate.
     """
-    return documents.select("doc_id", F.col("source").alias("path"), F.inline(occurrences(F.col("text"), CANDIDATE)))
+    runs = f"{ISSUED}|{RUN}"
+    assigned = F.filter(occurrences(F.col("text"), f"{PASSWORD}|{ASSIGNED}"), lambda x: ~x["value"].rlike(rf"^(?:{runs})\z"))  # those are found as runs
+    return documents.select("doc_id", F.col("source").alias("path"), F.inline(F.concat(occurrences(F.col("text"), runs), assigned)))
 
 
 def with_features(findings: DataFrame) -> DataFrame:
@@ -67,19 +85,30 @@ def with_features(findings: DataFrame) -> DataFrame:
         "secret_word": any_of(F.concat("before", F.left(value, F.lit(12))), SECRET_WORDS),
         "other_word": any_of(F.col("before"), OTHER_WORDS),
         "assigned": F.col("before").rlike("[=:]\\s*[\"']?$").cast("double"),
+        "symbols": count("[^\\p{L}0-9]") / length,
+        "named": (F.col("before").rlike(f"{NAMED}$") | (F.col("before").rlike(r"(?:://|^)[^\s:/@\"'<>]*:$") & F.col("after").startswith("@"))).cast("double"),
     }
     return findings.withColumns({k: x.cast("double") for k, x in columns.items()})
 
 
+def is_issued() -> Column:
+    return F.col("value").rlike(rf"^{ISSUED}\z")
+
+
 def sure_label() -> Column:
     """Labels findings that need no judgement, and leaves the others null.
 
     Issued keys and values assigned to a secret's name are secrets; numbers, dictionary words
-    and values announced as something else are none.
+    and values announced as something else are none. Of values with a secret's name, those of
+    letters with digits or symbols are secrets, and stand-ins and words after a colon are none.
     """
+    value, named = F.col("value"), F.col("named") == 1
     harmless = (F.col("digits") == 1) | (F.col("covered") > 0.3) | ((F.col("other_word") == 1) & (F.col("secret_word") == 0)) | (F.col("letter_runs") < 0.4)
     assigned = (F.col("secret_word") == 1) & (F.col("assigned") == 1)
-    return F.when(F.col("value").rlike(ISSUED), 1.0).when(harmless, 0.0).when(assigned, 1.0)
+    mixed = value.rlike(r"^(?=.*\p{L})(?=.*[0-9!@#$%^&*+~?])\S{6,}$") & (F.col("covered") <= 0.3)
+    word = value.rlike(r"^[\p{L}\s.,_-]+$") & F.col("before").rlike(r":\s*$")
+    of_named = F.when(value.rlike(STAND_IN) | word, 0.0).when(mixed, 1.0)
+    return F.when(is_issued(), 1.0).when(named, of_named).when(harmless, 0.0).when(assigned, 1.0)
 
 
 def training_rows(labelled: DataFrame, most: tuple[int, int] = MOST_TRAINING) -> DataFrame:
@@ -114,16 +143,18 @@ def scan(documents: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """The distinct candidates of each document with ``score`` (0 to 1) and ``is_secret``.
 
     Every place of a value is scored with its own neighbourhood, and the highest score counts;
-    ``before`` and ``after`` are those of that place. The forest learns from ``labelled`` findings
+    ``before`` and ``after`` are those of that place. Issued keys always score 1. The forest learns from ``labelled`` findings
     (path, value, before, after, label), or else from those of the documents themselves that need
     no judgement. Repeated rows give repeated findings, and an empty table gives none.
     """
-    findings = with_features(candidates(documents.withColumn("doc_id", F.struct("doc_id", F.monotonically_increasing_id().alias("row")))))
+    rows = documents.withColumn("doc_id", F.struct("doc_id", F.monotonically_increasing_id().alias("row")))
+    findings = with_features(written(candidates(rows), "findings"))  # texts are searched once
     forest = train(with_features(labelled) if labelled is not None else findings.withColumn("label", sure_label()))
     if isinstance(forest, float):
         scored = findings.withColumn("score", F.lit(forest))
     else:
         scored = forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(findings)).withColumn("score", vector_to_array("_probability")[1])
+    scored = scored.withColumn("score", F.when(is_issued(), 1.0).otherwise(F.col("score")))
     best = scored.groupBy("doc_id", "path", "value").agg(F.max(F.struct("score", "before", "after")).alias("best"))
     return best.select("doc_id.doc_id", "path", "value", "best.before", "best.after", "best.score", (F.col("best.score") >= 0.5).alias("is_secret"))
 
