@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript datalist object iframe svg math audio video canvas select textarea".split())
+UNSEEN = frozenset("head title script style template noscript datalist object iframe audio video canvas".split())
+#: Elements that are unseen only within another: descriptions of drawings and sources of formulas.
+UNSEEN_IN = {"desc": "svg", "metadata": "svg", "defs": "svg", "annotation": "math", "annotation-xml": "math"}
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = PARAGRAPHS | frozenset("address article aside body details dd div dt fieldset figcaption footer form header hr html legend li main nav section summary tr".split())
+#: Elements with lines of their own that may be within a paragraph: form text and labels of drawings.
+LINES = frozenset("optgroup option select text textarea".split())
 
 #: A start tag ends these open elements, if they were opened within the nearest element of the last set.
 ENDS = {
@@ -25,6 +29,8 @@ ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"thead", "tbody", "tfoot"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
+    "option": ({"option"}, {"select", "optgroup"}),
+    "optgroup": ({"optgroup"}, {"select"}),
     "body": ({"head"}, {"html"}),
 }
 #: Elements that an end tag from within does not close from outside.
@@ -72,7 +78,8 @@ class TreeBuilder(HTMLParser):
         if len(self.open) > DEEPEST:
             self.open.pop()
         values = dict(attrs)
-        visible = tag not in UNSEEN and "hidden" not in values and not HIDDEN_STYLE.search(values.get("style") or "")
+        unseen = tag in UNSEEN or (tag in UNSEEN_IN and any(x.tag == UNSEEN_IN[tag] for x in self.open))
+        visible = not unseen and "hidden" not in values and not HIDDEN_STYLE.search(values.get("style") or "")
         element = Element(tag, visible)
         self.open[-1].children.append(element)
         if tag not in VOID:
@@ -142,6 +149,10 @@ class Layout:
             self.gap(lines)
             self.children(element, kept or tag == "pre")
             self.gap(lines)
+        elif tag in LINES:
+            self.gap(1)
+            self.children(element, kept or tag == "textarea")
+            self.gap(1)
         else:
             self.children(element, kept)
 
@@ -152,6 +163,9 @@ class Layout:
         while waiting:
             element = waiting.pop()
             if element.tag == "tr":
+                for child in element.children:
+                    if isinstance(child, str):
+                        self.text(child, False)
                 rows.append([laid_out(x) for x in element.children if isinstance(x, Element) and x.visible])
                 continue
             inner = []
