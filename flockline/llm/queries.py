@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockline.llm import bpe, exact, jaccard, packing, pages, quality, secrets, token_files, toxicity
+from flockline.llm import bpe, exact, jaccard, languages, packing, pages, phrases, quality, secrets, token_files, toxicity
 from flockline.llm.storage import written
 from flockline.llm.tokens import ids_crc32, tokenizer_path
 from flockline.session import fresh_path
@@ -78,3 +78,16 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups documents that share three quarters of their five-word shingles, directly or over others."""
     return jaccard.components(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all documents, by profiles of those with a known language that are not held out."""
+    documents = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = languages.identify(documents.select("doc_id", "text"), languages.learn(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words of each language."""
+    return phrases.collocations(table(spark, folder, "documents").select("text", "lang"))
