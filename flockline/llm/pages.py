@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
-from itertools import zip_longest
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,34 +38,63 @@ ENDS = {
 #: Elements that an end tag from within does not close from outside.
 FENCES = frozenset({"td", "th", "table"})
 
-#: Deeper elements become siblings, so that no page is too deep to lay out.
+#: Deeper elements are not nested but follow each other, so that no page is too deep to lay out.
 DEEPEST = 150
-#: Cells are padded to the width of their column up to this many characters.
-WIDEST = 40
+#: Columns of a table are at most this wide. A longer cell only moves what follows it in its row.
+WIDEST = 250
+#: The most columns and rows that a cell may reach over, as browsers have it.
+MOST_ACROSS, MOST_DOWN = 1000, 65534
 
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(\w+)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 class Element:
-    __slots__ = ("children", "tag", "visible")
+    __slots__ = ("across", "children", "down", "tag")
 
-    def __init__(self, tag: str, visible: bool = True):
-        self.tag, self.visible, self.children = tag, visible, []
+    def __init__(self, tag: str, across: int = 1, down: int = 1):
+        self.tag, self.across, self.down, self.children = tag, across, down, []
+
+
+class Open(NamedTuple):
+    """An element whose end is still to come."""
+
+    tag: str
+    within: Element | None  # what takes its content; none if the element is not shown
+    hidden: bool  # it keeps its place, but its text is not seen
+
+
+def span(value: str | None, most: int) -> int:
+    """Over how many columns or rows a cell reaches; 0 stands for all that follow."""
+    number = int(value) if value and value.strip().isdecimal() else 1
+    return min(number or most, most)
 
 
 class TreeBuilder(HTMLParser):
-    """Builds the tree of a page and adds the end tags that its author left out."""
+    """Builds the tree of what a page shows and adds the end tags that its author left out."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("html")]
+        self.root = Element("html")
+        self.open = [Open("html", self.root, False)]
+        self.count = Counter()  # open elements by tag
+
+    def leave(self, first: int) -> None:
+        for x in self.open[first:]:
+            self.count[x.tag] -= 1
+        tag, within, _ = self.open[first]
+        del self.open[first:]
+        if within is not None and within is self.open[-1].within:
+            within.children.append(Element(tag))  # the line break after an element that is not nested
 
     def end(self, tags: set[str], within: set[str] | frozenset[str]) -> None:
         """Closes the innermost of these elements unless one of ``within`` is further in."""
+        if not any(self.count[x] for x in tags):
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag in tags:
-                del self.open[k:]
+                self.leave(k)
                 return
             if self.open[k].tag in within:
                 return
@@ -74,16 +105,21 @@ class TreeBuilder(HTMLParser):
         elif tag in BLOCKS:
             self.end({"p"}, FENCES)
         if tag in BLOCKS and self.open[-1].tag == "head":
-            self.open.pop()
-        if len(self.open) > DEEPEST:
-            self.open.pop()
-        values = dict(attrs)
-        unseen = tag in UNSEEN or (tag in UNSEEN_IN and any(x.tag == UNSEEN_IN[tag] for x in self.open))
-        visible = not unseen and "hidden" not in values and not HIDDEN_STYLE.search(values.get("style") or "")
-        element = Element(tag, visible)
-        self.open[-1].children.append(element)
+            self.leave(len(self.open) - 1)
+        outer, values = self.open[-1], dict(attrs)
+        style = values.get("style") or ""
+        unseen = tag in UNSEEN or (tag in UNSEEN_IN and self.count[UNSEEN_IN[tag]] > 0)
+        within = outer.within
+        if unseen or "hidden" in values or NOT_SHOWN.search(style):
+            within = None
+        elif within is not None:
+            element = Element(tag, span(values.get("colspan"), MOST_ACROSS), span(values.get("rowspan"), MOST_DOWN))
+            within.children.append(element)
+            within = element if len(self.open) <= DEEPEST else within
         if tag not in VOID:
-            self.open.append(element)
+            found = VISIBILITY.search(style)
+            self.open.append(Open(tag, within, found[1].lower() in ("hidden", "collapse") if found else outer.hidden))
+            self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
@@ -93,7 +129,43 @@ class TreeBuilder(HTMLParser):
             self.end({tag}, FENCES - {tag} if tag not in ("tr", "tbody", "thead", "tfoot", "table") else frozenset({"table"}) - {tag})
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
+        if self.open[-1].within is not None and not self.open[-1].hidden:
+            self.open[-1].within.children.append(data)
+
+
+class Cell(NamedTuple):
+    column: int
+    across: int
+    lines: list[str]
+
+
+def placed(rows: list[list[Element]]) -> list[list[Cell]]:
+    """Puts the cells of each row into the columns that cells from above leave free."""
+    taken: dict[int, int] = {}
+    found = []
+    for row in rows:
+        below = {k: n - 1 for k, n in taken.items() if n > 1}
+        column, cells = 0, []
+        for x in row:
+            while column in taken:
+                column += 1
+            cells.append(Cell(column, x.across, laid_out(x).split("\n")))
+            if x.down > 1:
+                below |= dict.fromkeys(range(column, column + x.across), x.down - 1)
+            column += x.across
+        taken = below
+        found.append(cells)
+    return found
+
+
+def column_starts(rows: list[list[Cell]]) -> list[int]:
+    """Where each column begins; a cell over several columns widens the last of them if it must."""
+    widths = [0] * max((x.column + x.across for row in rows for x in row), default=0)
+    for x in sorted((x for row in rows for x in row), key=lambda x: x.across):
+        inner = sum(w + 2 for w in widths[x.column : x.column + x.across - 1] if w)
+        last = x.column + x.across - 1
+        widths[last] = max(widths[last], min(WIDEST, max(map(len, x.lines)) - inner))
+    return [0, *accumulate(w + 2 if w else 0 for w in widths)]
 
 
 class Layout:
@@ -125,7 +197,7 @@ class Layout:
         for child in element.children:
             if isinstance(child, str):
                 self.text(child, kept)
-            elif child.visible:
+            else:
                 number += child.tag == "li"
                 self.element(child, kept, f"{number}. " if element.tag == "ol" else "- ")
 
@@ -158,7 +230,7 @@ class Layout:
 
     def table(self, table: Element) -> None:
         """Lays out the cells of each row side by side, and what else is in the table before them."""
-        rows: list[list[str]] = []
+        rows: list[list[Element]] = []
         waiting = [table]
         while waiting:
             element = waiting.pop()
@@ -166,25 +238,30 @@ class Layout:
                 for child in element.children:
                     if isinstance(child, str):
                         self.text(child, False)
-                rows.append([laid_out(x) for x in element.children if isinstance(x, Element) and x.visible])
+                rows.append([x for x in element.children if isinstance(x, Element)])
                 continue
             inner = []
             for child in element.children:
                 if isinstance(child, str):
                     self.text(child, False)
-                elif child.visible and child.tag in ("tr", "thead", "tbody", "tfoot"):
+                elif child.tag in ("tr", "thead", "tbody", "tfoot"):
                     inner.append(child)
-                elif child.visible:
+                else:
                     self.element(child, False, "- ")
                     self.gap(1)
             waiting += reversed(inner)
-        widths = [min(WIDEST, max(len(line) for cell in column for line in cell.split("\n"))) for column in zip_longest(*rows, fillvalue="")]
-        for row in rows:
-            for line in zip_longest(*[x.split("\n") for x in row], fillvalue=""):
-                joined = "  ".join(cell.ljust(width) for cell, width in zip(line, widths, strict=False)).rstrip()
-                if joined:
+        cells = placed(rows)
+        starts = column_starts(cells)
+        for row in cells:
+            for k in range(max((len(x.lines) for x in row), default=0)):
+                line = ""
+                for x in row:
+                    if k < len(x.lines) and x.lines[k]:
+                        line = f"{line}  " if line and len(line) + 2 > starts[x.column] else line.ljust(starts[x.column])
+                        line += x.lines[k]
+                if line:
                     self.gap(1)
-                    self.text(joined, True)
+                    self.text(line, True)
 
 
 def laid_out(element: Element) -> str:
@@ -198,7 +275,7 @@ def visible_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    return laid_out(builder.open[0])
+    return laid_out(builder.root)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -160,9 +160,20 @@ def scan(documents: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
 
 
 def redact(documents: DataFrame, findings: DataFrame, mark: str = "<secret>") -> DataFrame:
-    """Replaces the secrets among the findings in the texts of their documents; all rows and columns stay."""
+    """Replaces the secrets among the findings in the texts of their documents; all rows and columns stay.
+
+    A short value is replaced where it stands between other characters than letters and digits, so a
+    password that is also a part of ordinary words leaves these alone. A value as long as a
+    key is replaced wherever it is found. Null texts stay null, and no findings change nothing.
+    """
     values = findings.where("is_secret").groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("value").alias("_values"))
     longest_first = F.array_sort("_values", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(longest_first, F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark)))
+    alone = lambda value: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+    quoted = mark.replace("\\", r"\\").replace("$", r"\$")
+
+    def hidden(text: Column, value: Column) -> Column:
+        return F.when(F.length(value) < LEAST_LENGTH, F.regexp_replace(text, alone(value), F.lit(quoted))).otherwise(F.replace(text, value, F.lit(mark)))
+
     rows = documents.join(values, F.col("doc_id") == F.col("_doc_id"), "left")
+    clean = F.aggregate(longest_first, F.col("text"), hidden)
     return rows.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(clean)).select(*documents.columns)
