@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from flockline.llm import arrays
 from flockline.llm.storage import written
 
+#: The fewer the shards, the higher their support. Each one is spread over many tasks.
+SHARDS = 3
 #: Bits of the filter that tells which hashes are frequent in a shard: 16 MB at any size. Where many
 #: phrases share a bit, more of them are counted and the result is the same.
 FILTER_BITS = 1 << 27
@@ -55,6 +57,11 @@ class Phrases:
         data, offsets = arrays.text_bytes(self.words)
         return arrays.segment_hashes(data, offsets[:-1], offsets[1:])[self.number] + arrays.mixed(salts)[self.text]
 
+    def keys(self, hashes: np.ndarray, first: np.ndarray, n: int) -> np.ndarray:
+        """Hashes of phrases, all divisible by SHARDS: the remainder is free for the number of a shard."""
+        keys = ((arrays.windows(hashes, n)[first] + np.uint64(n)) >> np.uint64(1)).view(np.int64)
+        return keys - keys % SHARDS
+
     def runs(self, n: int) -> np.ndarray:
         """The first words of all phrases of ``n`` words."""
         return np.flatnonzero(self.piece[: max(0, len(self.piece) - n + 1)] == self.piece[n - 1 :])
@@ -71,23 +78,21 @@ def _prepared(documents: DataFrame) -> DataFrame:
 def shard_candidates(texts: DataFrame, least: int, longest: int) -> DataFrame:
     """``key``: hashes of the phrases of up to ``longest`` words that are frequent in some shard.
 
-    With ``shards`` shards, a phrase that is found ``least`` times must be found at least
-    ``least / shards`` times in one of them.
+    A phrase that is found ``least`` times is found at least ``least / SHARDS`` times in one of them.
     """
-    shards = max(1, least // 2)  # more would lower the support to one
 
     def mined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() % shards
+        shard = TaskContext.get().partitionId() % SHARDS
         for batch in batches:
             for a, b in arrays.slices(batch["text"], SLICE_BYTES):
                 found = Phrases(batch["text"][a:b])
                 hashes = found.hashes(batch["salt"][a:b].to_numpy().view(np.uint64))
-                keys = [arrays.windows(hashes, n)[found.runs(n)] + np.uint64(n) for n in range(1, longest + 1)]
-                keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-                yield pa.record_batch({"shard": pa.array(np.full(len(keys), shard, np.int32)), "key": keys.view(np.int64), "n": counts.astype(np.int32)})
+                keys = np.concatenate([found.keys(hashes, found.runs(n), n) for n in range(1, longest + 1)])
+                keys, counts = np.unique(keys, return_counts=True)
+                yield pa.record_batch({"key": keys + shard, "n": counts})
 
-    counts = texts.mapInArrow(mined, "shard int, key bigint, n int").groupBy("shard", "key").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= -(-least // shards)).select("key")
+    counts = texts.mapInArrow(mined, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= -(-least // SHARDS)).select((F.col("key") - F.col("key") % SHARDS).alias("key"))
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
@@ -116,7 +121,7 @@ def phrase_counts(documents: DataFrame, least: int = 10, longest: int = 3) -> tu
                 hashes = found.hashes(batch["salt"][a:b].to_numpy().view(np.uint64))
                 for n in range(1, longest + 1):
                     first = found.runs(n)
-                    place = ((arrays.windows(hashes, n)[first] + np.uint64(n)).view(np.int64) % FILTER_BITS)
+                    place = found.keys(hashes, first, n) % FILTER_BITS
                     first = first[(bits[place >> 3] >> (place & 7)) & 1 == 1]
                     rows = pa.table({"lang": lang.take(pa.array(found.text[first])), "phrase": found.strings(first, n)})
                     yield from rows.group_by(["lang", "phrase"], use_threads=False).aggregate([([], "count_all")]).rename_columns(["lang", "phrase", "f"]).to_batches()
