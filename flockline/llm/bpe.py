@@ -17,9 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flockline.llm import arrays
-from flockline.llm.tokens import PieceEncoder, encoding, shared_file
+from flockline.llm.tokens import PieceEncoder, encoding, id_lists, shared_file
+
+#: Bytes of text that are encoded and decoded at once; a longer text is worked on alone.
+SLICE_BYTES = 1 << 20
 
 #: How byte-level tokenizers split a text before any merge.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -146,6 +150,20 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
     return documents.withColumn("token_ids", encoding(documents.sparkSession, F.col("text"), tokenizer, backtracking_encoder))
 
 
+def decoded_texts(ids: np.ndarray, lengths: np.ndarray, definition: str) -> pa.Array:
+    """The texts of lists of token ids that lie one after the other."""
+    data, start, length = offset_table(definition)
+    ends = np.concatenate(([0], np.cumsum(lengths)))
+    texts = []
+    for first in range(0, len(lengths), 500):
+        some = ends[first : first + 501]
+        part = ids[some[0] : some[-1]]
+        text = arrays.gathered(data, start[part], length[part]).tobytes()
+        at = np.concatenate(([0], np.cumsum(length[part])))[some - some[0]]
+        texts += [text[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:], strict=True)]
+    return pa.array(texts, pa.string())
+
+
 def decode(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Adds ``decoded``, the text of ``token_ids``; bytes that are no UTF-8 become U+FFFD.
 
@@ -155,17 +173,29 @@ def decode(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        data, start, length = offset_table(shared.value)
         for lists in column:
-            ends = np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            texts = []
-            for first in range(0, len(lists), 500):
-                some = ends[first : first + 501]
-                part = ids[some[0] : some[-1]]
-                text = arrays.gathered(data, start[part], length[part]).tobytes()
-                at = np.concatenate(([0], np.cumsum(length[part])))[some - some[0]]
-                texts += [text[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:], strict=True)]
-            yield pa.array(texts, pa.string())
+            lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            yield decoded_texts(lists.flatten().to_numpy(zero_copy_only=False), lengths, shared.value)
 
     return documents.withColumn("decoded", decoded(F.col("token_ids")))
+
+
+def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """Adds ``token_ids`` and ``decoded``, as ``encode`` and then ``decode`` do, in one pass.
+
+    A task has one Python worker and holds the ids and texts of one slice at a time. Repeated
+    rows are encoded each, and an empty table gives an empty result.
+    """
+    shared = shared_file(documents.sparkSession, tokenizer)
+    rows = documents.drop("token_ids", "decoded")
+    schema = T.StructType([*rows.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = backtracking_encoder(shared.value)
+        for batch in batches:
+            for a, b in arrays.slices(batch["text"], SLICE_BYTES):
+                part = batch.slice(a, b - a)
+                ids, lengths = encoder(part["text"])
+                yield pa.record_batch([*part.columns, id_lists(ids, lengths), decoded_texts(ids, lengths, shared.value)], schema.names)
+
+    return rows.mapInArrow(both, schema)

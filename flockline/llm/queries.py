@@ -26,8 +26,7 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes all documents, decodes the ids again and returns digests of both."""
-    tokenizer = tokenizer_path("byte_bpe_50k.json")
-    texts = bpe.decode(bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), tokenizer), tokenizer)
+    texts = bpe.round_trip(table(spark, folder, "documents").select("doc_id", "text"), tokenizer_path("byte_bpe_50k.json"))
     return texts.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

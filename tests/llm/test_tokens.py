@@ -35,6 +35,10 @@ def test_backtracking_gives_the_merges_and_decodes(documents):
     rows = sorted(bpe.decode(bpe.encode(documents, path), path).select("doc_id", "token_ids", "decoded").collect())
     assert [x.token_ids for x in rows] == ids
     assert [x.decoded for x in rows] == [tokenizer.decode(x, skip_special_tokens=False) for x in ids]
+    assert sorted(bpe.round_trip(documents, path).select("doc_id", "token_ids", "decoded").collect()) == rows
+    twice = documents.where("doc_id = 3")
+    assert len({tuple(x.token_ids) for x in bpe.round_trip(twice.union(twice), path).collect()}) == 1
+    assert bpe.round_trip(documents.where("false"), path).count() == 0
 
 
 def test_files_hold_all_ids_in_document_order(spark, documents, scratch):
