@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from flockline.sources.sinks import read_if_written
 
 
 class StepStore:
@@ -28,9 +29,8 @@ class StepStore:
 
     def latest(self) -> tuple[int, DataFrame | None]:
         """The last committed step and its state, or ``(0, None)`` when nothing is saved."""
-        try:
-            marks = self.spark.read.parquet(f"{self.folder}/_committed")
-        except AnalysisException:
+        marks = read_if_written(self.spark, f"{self.folder}/_committed")
+        if marks is None:
             return 0, None
         row = marks.agg(F.max("step").alias("step")).first()
         if row is None or row["step"] is None:

@@ -43,7 +43,7 @@ def seed_label_mean(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
-def _sparse_profiles(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+def sparse_profiles(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     """Per-file sparse mean ``file_name, n_matched, size, c_indices, c_values``.
 
     Matched documents are read once: the first entry of each (or its empty vector) counts it.
@@ -65,7 +65,7 @@ def _sparse_profiles(docs: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def seed_profiles(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     """``file_name, n_matched, centroid``: each reader's mean count vector, dense of length size."""
-    p = _sparse_profiles(docs, seeds)
+    p = sparse_profiles(docs, seeds)
     return p.select(
         "file_name", "n_matched", sparse_to_dense(F.col("c_indices"), F.col("c_values"), F.col("size")).alias("centroid")
     )
@@ -82,7 +82,7 @@ def seed_cohesion(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
-def _without_zeros(docs: DataFrame) -> DataFrame:
+def without_zeros(docs: DataFrame) -> DataFrame:
     """Documents without the zero counts that some lines write out, so that equal vectors are equal rows."""
     pairs = F.zip_with("indices", "values", lambda i, v: F.struct(i.alias("i"), v.alias("v")))
     kept = docs.select("label", F.filter(pairs, lambda x: x["v"] != 0).alias("kept"))
@@ -98,7 +98,7 @@ def recommend_documents(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     profile = seed_profiles(docs, seeds).select("centroid")
     seed_labels = seeds.select("label").distinct()
-    candidates = _without_zeros(docs).distinct().join(seed_labels, "label", "left_anti")
+    candidates = without_zeros(docs).distinct().join(seed_labels, "label", "left_anti")
     dot = sparse_dense_dot(F.col("indices"), F.col("values"), F.col("centroid"))
     return candidates.crossJoin(F.broadcast(profile)).select(
         "label", cosine(dot, sparse_norm(F.col("values")), dense_norm(F.col("centroid"))).alias("cosine")
@@ -151,7 +151,7 @@ def mixture_profiles(mixtures: DataFrame, seeds: DataFrame, vector: str = "topic
 BLOCK_ENTRIES = 2_000_000  # vector entries of documents, and of profiles, that meet in one task
 
 
-def _cosines(docs: pd.DataFrame, readers: pd.DataFrame):
+def reader_cosines(docs: pd.DataFrame, readers: pd.DataFrame):
     """Yields each reader's row and its cosine with every document (NaN where a norm is zero).
 
     Memory is a few numbers for each vector entry of ``docs``, whatever the vocabulary.
@@ -201,7 +201,7 @@ def _per_reader_and_block(docs: DataFrame, profiles: DataFrame, seeds: DataFrame
         found = []
         if len(block):
             labels = block["label"].to_numpy(dtype=np.float64)
-            for reader, cosines in _cosines(block, readers[~is_seed]):
+            for reader, cosines in reader_cosines(block, readers[~is_seed]):
                 unread = ~np.isin(labels, read.get(reader.file_name, []))
                 found.append(summarise(reader, labels[unread], cosines[unread]))
         return pd.concat(found) if found else pd.DataFrame(columns=[c.split()[0] for c in schema.split(", ")])
@@ -247,8 +247,8 @@ def top_cosine_per_reader(docs: DataFrame, profiles: DataFrame, seeds: DataFrame
 
 def recommend_documents_per_reader(docs: DataFrame, seeds: DataFrame, k: int = 20) -> DataFrame:
     """For every reader, the ``k`` unread documents closest to its profile by term-count cosine."""
-    profiles = _sparse_profiles(docs, seeds).select("file_name", "c_indices", "c_values")
-    return top_cosine_per_reader(_without_zeros(docs).distinct(), profiles, seeds, k)
+    profiles = sparse_profiles(docs, seeds).select("file_name", "c_indices", "c_values")
+    return top_cosine_per_reader(without_zeros(docs).distinct(), profiles, seeds, k)
 
 
 def recommend_by_mixture_per_reader(mixtures: DataFrame, seeds: DataFrame, k: int = 20,
@@ -273,8 +273,8 @@ def holdout_positions(docs: DataFrame, seeds: DataFrame, k: int = 20) -> DataFra
     known = seeds.join(docs.select("label").distinct(), "label", "left_semi")
     hidden = known.groupBy("file_name").agg(F.max(F.struct("line_no", "label"))["label"].alias("hidden"))
     rest = seeds.join(hidden, "file_name").where("label != hidden").select("file_name", "label")
-    candidates = _without_zeros(docs).distinct()
-    profiles = _sparse_profiles(docs, rest)
+    candidates = without_zeros(docs).distinct()
+    profiles = sparse_profiles(docs, rest)
     centroid = sparse_to_dense(F.col("c_indices"), F.col("c_values"), F.col("size"))
     own = profiles.select("file_name", centroid.alias("centroid")).join(hidden, "file_name").join(
         candidates, F.col("hidden") == F.col("label"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flockline.operators import approx as approx_ops
 from flockline.operators import communities as cm
-from flockline.operators import graph, recommend, relational, topics
+from flockline.operators import graph, recommend, relational, term_index, topics
 from flockline.plans import jobs
 from flockline.session import fresh_path
 from flockline.sources import corpus, follows, posts, sinks
@@ -289,6 +289,10 @@ def recommend_documents_per_reader(spark: SparkSession, folder: str) -> DataFram
     return recommend.recommend_documents_per_reader(_docs(spark, folder), _seeds(spark, folder), 20)
 
 
+def approx_recommend_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return term_index.approx_recommend_documents(_docs(spark, folder), _seeds(spark, folder), 20)
+
+
 def recommend_embeddings(spark: SparkSession, folder: str, seeds: Iterable[int] = EMBEDDING_SEEDS) -> DataFrame:
     stored = spark.read.parquet(table_path(folder, "embeddings"))
     return recommend.recommend_embeddings(stored, list(seeds))

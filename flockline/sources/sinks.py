@@ -22,6 +22,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
     return df.sparkSession.read.parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or nothing if that path does not exist; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class VersionedTable:
     """A folder of committed table versions."""
 
@@ -30,9 +40,8 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def current(self) -> tuple[int, DataFrame | None]:
-        try:
-            marks = self.spark.read.parquet(f"{self.path}/_committed")
-        except AnalysisException:
+        marks = read_if_written(self.spark, f"{self.path}/_committed")
+        if marks is None:
             return 0, None
         row = marks.agg(F.max("version").alias("v")).first()
         if row is None or row["v"] is None:
@@ -52,9 +61,8 @@ class VersionedTable:
         """File names merged up to ``version`` (so re-delivered merges can be skipped)."""
         if version == 0:
             return None
-        try:
-            files = self.spark.read.parquet(f"{self.path}/ledger")
-        except AnalysisException:
+        files = read_if_written(self.spark, f"{self.path}/ledger")
+        if files is None:
             return None
         return files.where(F.col("v") <= version).select("file_name").distinct()
 
