@@ -110,12 +110,12 @@ def learn(labelled: DataFrame, most: int = MOST_TRAINING) -> Profiles:
 
     counts = sample.mapInArrow(counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    rows = counts.withColumn("rank", F.row_number().over(by_count) - 1).where(F.col("rank") < RANKS).collect()  # one profile for each language
+    rows = counts.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= RANKS).collect()  # one profile for each language
     languages = sorted({x.lang for x in rows})
     known = np.unique(np.array([x.gram for x in rows], np.int64))
     table = np.full((len(languages), len(known)), RANKS)
     for x in rows:
-        table[languages.index(x.lang), np.searchsorted(known, x.gram)] = x["rank"]
+        table[languages.index(x.lang), np.searchsorted(known, x.gram)] = x["rank"] - 1
     return Profiles(languages, known, table)
 
 
