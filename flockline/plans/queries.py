@@ -19,8 +19,8 @@ from flockline.operators import communities as cm
 from flockline.operators import graph, recommend, relational, term_index, topics
 from flockline.plans import jobs
 from flockline.session import fresh_path
-from flockline.sources import corpus, follows, posts, sinks
-from flockline.sources.lines import load_line_table, read_lines as _read_lines
+from flockline.sources import corpus, follows, merges, posts, sinks
+from flockline.sources.lines import land_in_order, load_line_table, read_lines as _read_lines
 from flockline.streaming import jobs as streams
 
 POST_LINK_NEEDLE = "http://t.example/"
@@ -128,13 +128,13 @@ def post_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_posts_latest(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     versions = posts.read_posts_with_origin(_lines(spark, folder, "post_lines"))
-    merged = sinks.merge_posts_latest(versions, table or fresh_path(spark, "posts-latest"))
+    merged = merges.merge_posts_latest(versions, table or fresh_path(spark, "posts-latest"))
     return merged.select("label", "content", "file_name", "landed_at")
 
 
 def merge_follow_edges(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     edges = follows.read_follows_with_origin(_lines(spark, folder, "follow_lines"))
-    return sinks.merge_follow_edges(edges, table or fresh_path(spark, "follow-edges"))
+    return merges.merge_follow_edges(edges, table or fresh_path(spark, "follow-edges"))
 
 
 def corpus_term_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -401,27 +401,40 @@ def stream_term_count_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def _replayed(spark, folder, name, waves=4):
+    """A stream over the table's files as they landed, in a few waves of whole files."""
+    landing = fresh_path(spark, "landing")
+    land_in_order(_lines(spark, folder, name), landing, waves)
+    return streams.line_stream(spark, f"{landing}/*")
+
+
 def stream_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_path(spark, "stream-line-counts")
-    streams.wait_all(streams.stream_line_counts(_stream(spark, folder, "post_lines"), out))
+    streams.wait_all(streams.stream_line_counts(_replayed(spark, folder, "post_lines"), out))
     return spark.read.parquet(f"{out}/counts")
 
 
 def stream_follow_edges(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_path(spark, "stream-follow-edges")
-    streams.wait_all(streams.stream_follow_pairs(_stream(spark, folder, "follow_lines"), out))
+    streams.wait_all(streams.stream_follow_pairs(_replayed(spark, folder, "follow_lines"), out))
     return streams.follow_edges_table(spark, out)
 
 
 def stream_follower_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_path(spark, "stream-follower-counts")
-    streams.wait_all(streams.stream_follow_pairs(_stream(spark, folder, "follow_lines"), out))
+    streams.wait_all(streams.stream_follow_pairs(_replayed(spark, folder, "follow_lines"), out))
     return streams.follower_counts_table(spark, out)
 
 
+def stream_follow_log(spark: SparkSession, folder: str) -> DataFrame:
+    out = fresh_path(spark, "stream-follow-log")
+    streams.wait_all(streams.stream_follow_log(_replayed(spark, folder, "follow_lines"), out))
+    return streams.follow_log(spark, out)
+
+
 def stream_pagerank_refresh(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_path(spark, "stream-pagerank")
-    streams.wait_all(streams.stream_pagerank_refresh(_stream(spark, folder, "follow_lines"), out))
+    streams.wait_all(streams.stream_pagerank_refresh(_replayed(spark, folder, "follow_lines", waves=2), out))
     return streams.current_ranks(spark, out)
 
 

@@ -69,3 +69,19 @@ def apply_error_policy(parsed: DataFrame, what: str, on_error: str) -> DataFrame
     return parsed.withColumn(
         "reason", F.when(F.col("reason").isNotNull(), F.raise_error(message)).cast("string")
     )
+
+
+def land_in_order(lines: DataFrame, landing: str, waves: int) -> None:
+    """Writes a line table to new folders under ``landing``, in the order in which its files landed.
+
+    A file lands at its earliest ``landed_at``; files without one come last, and ties go by name.
+    The files are dealt into ``waves`` deliveries of about as many files, one after the other, so a
+    stream that takes the oldest first gets them in that order.
+    """
+    order = Window.orderBy(F.col("landed").isNull(), "landed", "file_name")  # one row for each file
+    files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed"))
+    dealt = files.select("file_name", F.ntile(waves).over(order).alias("wave"))
+    rows = lines.join(dealt, "file_name").persist()
+    for wave in range(1, waves + 1):
+        rows.where(F.col("wave") == wave).drop("wave").coalesce(1).write.parquet(f"{landing}/wave={wave:04d}")
+    rows.unpersist()

@@ -1,10 +1,4 @@
-"""Parquet sinks and keyed upserts without a table format.
-
-A merged table is a folder of immutable versions ``v=NNNNNN`` plus a ``_committed``
-marker table; a version counts only once its marker is written, so a crashed merge leaves
-the previous version in charge. Each merge reads the current version, combines it with
-the new rows by key and writes the next version.
-"""
+"""Parquet sinks, and the latest version of each post."""
 
 from __future__ import annotations
 
@@ -32,47 +26,6 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-class VersionedTable:
-    """A folder of committed table versions."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def current(self) -> tuple[int, DataFrame | None]:
-        marks = read_if_written(self.spark, f"{self.path}/_committed")
-        if marks is None:
-            return 0, None
-        row = marks.agg(F.max("version").alias("v")).first()
-        if row is None or row["v"] is None:
-            return 0, None
-        v = int(row["v"])
-        return v, self.spark.read.parquet(f"{self.path}/v={v:06d}")
-
-    def commit(self, version: int, df: DataFrame) -> DataFrame:
-        target = f"{self.path}/v={version:06d}"
-        df.write.mode("overwrite").parquet(target)
-        self.spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(
-            f"{self.path}/_committed"
-        )
-        return self.spark.read.parquet(target)
-
-    def ledger(self, version: int) -> DataFrame | None:
-        """File names merged up to ``version`` (so re-delivered merges can be skipped)."""
-        if version == 0:
-            return None
-        files = read_if_written(self.spark, f"{self.path}/ledger")
-        if files is None:
-            return None
-        return files.where(F.col("v") <= version).select("file_name").distinct()
-
-    def record_files(self, version: int, files: DataFrame) -> None:
-        """Write the files of ``version``; they count once the version is committed."""
-        files.select("file_name").distinct().write.mode("overwrite").parquet(
-            f"{self.path}/ledger/v={version:06d}"
-        )
-
-
 POST_VERSION_ORDER = ("has_landed", "landed_at", "file_name", "line_no")
 
 
@@ -80,53 +33,3 @@ def latest_posts(versions: DataFrame) -> DataFrame:
     """The version of each post that landed last (no time counts as oldest), then by file name and line."""
     versions = versions.withColumn("has_landed", F.col("landed_at").isNotNull())
     return latest_versions(versions, "label", POST_VERSION_ORDER, ["content", "file_name", "line_no", "landed_at"])
-
-
-def merge_posts_latest(versions: DataFrame, table_path: str) -> DataFrame:
-    """Upsert post versions (``label, content, file_name, line_no, landed_at``) by label.
-
-    The table keeps, per label, the version with the latest ``landed_at`` (null oldest),
-    then the larger ``file_name``, then the larger ``line_no``. Merging the same files
-    again picks the same rows, so re-runs change nothing.
-    """
-    spark = versions.sparkSession
-    table = VersionedTable(spark, table_path)
-    version, current = table.current()
-    cols = ["label", "content", "file_name", "line_no", "landed_at"]
-    combined = versions.select(*cols)
-    if current is not None:
-        combined = combined.unionByName(current.select(*cols))
-    return table.commit(version + 1, latest_posts(combined))
-
-
-def merge_follow_edges(edges: DataFrame, table_path: str) -> DataFrame:
-    """Upsert edges (``src, dst, file_name, landed_at``) keyed by ``(src, dst)``.
-
-    Keeps ``first_landed`` / ``last_landed`` (non-null extremes) and ``n_files`` (distinct
-    files holding the pair). Files already merged are skipped using the table's file
-    ledger, so re-merging a file changes nothing.
-    """
-    spark = edges.sparkSession
-    table = VersionedTable(spark, table_path)
-    version, current = table.current()
-    seen = table.ledger(version)
-    fresh = edges if seen is None else edges.join(seen, "file_name", "left_anti")
-    per_file = fresh.groupBy("src", "dst", "file_name").agg(
-        F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed")
-    )
-    batch = per_file.groupBy("src", "dst").agg(
-        F.min("first_landed").alias("first_landed"),
-        F.max("last_landed").alias("last_landed"),
-        F.count(F.lit(1)).alias("n_files"),
-    )
-    if current is not None:
-        old = current.select("src", "dst", F.col("first_landed").alias("f0"),
-                             F.col("last_landed").alias("l0"), F.col("n_files").alias("n0"))
-        batch = batch.join(old, ["src", "dst"], "full").select(
-            "src", "dst",
-            F.least("first_landed", "f0").alias("first_landed"),
-            F.greatest("last_landed", "l0").alias("last_landed"),
-            (F.coalesce("n_files", F.lit(0)) + F.coalesce("n0", F.lit(0))).alias("n_files"),
-        )
-    table.record_files(version + 1, fresh)
-    return table.commit(version + 1, batch)

@@ -61,25 +61,25 @@ def test_line_counts_and_follow_pairs_restart(spark, scratch):
 
 
 def test_merges_are_idempotent(spark, scratch):
-    from flockline.sources import sinks
     import datetime as dt
+    from flockline.sources import merges
     utc = dt.timezone.utc
     landed = {"posts/a.txt": dt.datetime(2026, 10, 1, tzinfo=utc), "posts/b.txt": dt.datetime(2026, 10, 5, tzinfo=utc)}
     # Made-up dumps: post 1 is edited in the later file.
     files = {"posts/a.txt": ["1\told text", "2\tsame"], "posts/b.txt": ["1\tnew text"]}
     versions = posts.read_posts_with_origin(line_table(spark, files, landed))
     table = f"{scratch}/posts"
-    sinks.merge_posts_latest(versions.where(F.col("file_name") == "posts/b.txt"), table)
-    sinks.merge_posts_latest(versions.where(F.col("file_name") == "posts/a.txt"), table)
-    again = sinks.merge_posts_latest(versions, table)
+    merges.merge_posts_latest(versions.where(F.col("file_name") == "posts/b.txt"), table)
+    merges.merge_posts_latest(versions.where(F.col("file_name") == "posts/a.txt"), table)
+    again = merges.merge_posts_latest(versions, table)
     assert sorted((r.label, r.content) for r in again.collect()) == [(1.0, "new text"), (2.0, "same")]
 
     edge_files = {"f/a.txt": ["1 2", "1 2"], "f/b.txt": ["1 2", "2 3"]}
     edges = follows.read_follows_with_origin(line_table(spark, edge_files))
     etable = f"{scratch}/edges"
-    sinks.merge_follow_edges(edges.where(F.col("file_name") == "f/a.txt"), etable)
-    sinks.merge_follow_edges(edges, etable)
-    final = sinks.merge_follow_edges(edges.where(F.col("file_name") == "f/b.txt"), etable)
+    merges.merge_follow_edges(edges.where(F.col("file_name") == "f/a.txt"), etable)
+    merges.merge_follow_edges(edges, etable)
+    final = merges.merge_follow_edges(edges.where(F.col("file_name") == "f/b.txt"), etable)
     assert sorted((r.src, r.dst, r.n_files) for r in final.collect()) == [(1, 2, 2), (2, 3, 1)]
 
 
@@ -104,3 +104,36 @@ def test_stream_scores_equal_batch_scores(spark, scratch):
         norm_a = sum(v * v for v in r.values) ** 0.5
         expected.append((r.label, dot / (norm_a * norm_c) if norm_a * norm_c else None))
     assert got == rows_of(expected)
+
+
+def test_follow_log_counts_what_each_file_adds(spark, scratch):
+    import datetime as dt
+    from flockline.sources.lines import land_in_order
+    # Made-up follow files; the second name landed first, and the last file has no time.
+    files = {"f/b.txt": ["1 2", "1 2", "x"], "f/a.txt": ["2 1", "1 2", "3 3"], "f/c.txt": ["bad"], "f/0.txt": ["1 2", "4 1"], "f/c.retry.txt": ["1 2"]}
+    day = lambda n: dt.datetime(2026, 10, n, tzinfo=dt.timezone.utc)
+    lines = line_table(spark, files, {"f/b.txt": day(1), "f/a.txt": day(2), "f/c.txt": day(3), "f/c.retry.txt": day(3)})
+    lines = lines.withColumn("landed_at", F.when(F.col("file_name") != "f/0.txt", F.col("landed_at")))
+    for waves in (1, 3):
+        landing, out = f"{scratch}/landing{waves}", f"{scratch}/log{waves}"
+        land_in_order(lines, landing, waves)
+        for _ in range(2):  # a second run finds nothing new
+            streams.wait_all(streams.stream_follow_log(streams.line_stream(spark, f"{landing}/*"), out))
+        log = {x.file_name: (x.n_follows, x.new_pairs, x.new_accounts) for x in streams.follow_log(spark, out).collect()}
+        assert log == {"f/b.txt": (2, 1, 2), "f/a.txt": (3, 2, 1), "f/c.txt": (0, 0, 0), "f/c.retry.txt": (1, 0, 0), "f/0.txt": (2, 1, 1)}
+
+
+def test_an_update_rewrites_only_its_buckets_and_a_repeated_one_counts_once(spark, scratch):
+    import os
+    from flockline.sources.bucketed import BucketedTable
+    table = BucketedTable(spark, f"{scratch}/t", ["id"], "id bigint, n bigint", buckets=8)
+    total = lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n"))
+    table.update(spark.range(100).withColumn("n", F.lit(1)), total)
+    for _ in range(2):
+        found = table.update(spark.range(1).withColumn("n", F.lit(5)), total, version=2)
+        assert {x.id: x.n for x in found.collect()} == {0: 6} | dict.fromkeys(range(1, 100), 1)
+    written = [[x for x in os.listdir(f"{scratch}/t/{folder}") if x.startswith("bucket")] for folder in ("v=000000001-1", "v=000000002-1", "v=000000002-2")]
+    assert [len(x) for x in written] == [8, 1, 1]
+    found = table.update(spark.createDataFrame([(1000, 7), (1001, 7)], "id bigint, n bigint"), total, version=3)
+    found = table.update(spark.createDataFrame([(3, 7)], "id bigint, n bigint"), total, version=3)  # replaces all of the third
+    assert {x.id: x.n for x in found.collect()} == {0: 6, 3: 8} | {x: 1 for x in range(1, 100) if x != 3}
