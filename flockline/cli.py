@@ -16,6 +16,8 @@ ONE_INPUT = {
     "posts-to-parquet": jobs.posts_to_parquet,
     "line-count": jobs.line_count_job,
     "link-rank": jobs.link_rank_report,
+    "campaign-reach": jobs.campaign_reach_job,
+    "community-changes": jobs.community_changes_job,
     "em-topics": jobs.em_topic_job,
     "post-corpus": jobs.post_corpus_job,
     "post-topics": jobs.post_topic_job,

@@ -251,3 +251,27 @@ def followee_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
     written = write_parquet(top.select("user", "position", "id", "via"), fresh_path(edges.sparkSession, "followee-suggestions"))
     followers.release()
     return written
+
+
+def campaign_reach(edges: DataFrame, picks: int = 10) -> DataFrame:
+    """Picks accounts one after another, each adding the most followers that no earlier pick has.
+
+    Returns ``position, id, followers, new_followers, reached``; ties go to the smallest id, and
+    picking ends early when nobody is left to reach. After each pick, only the follows of accounts
+    that are not reached yet are kept, as a written table.
+    """
+    spark = edges.sparkSession
+    left = write_parquet(edges.select("src", "dst").where("src != dst").distinct(), fresh_path(spark, "follows"))
+    followers, found, reached = left, [], 0
+    for position in range(1, picks + 1):
+        best = left.groupBy("dst").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("dst")).first()
+        if best is None:
+            break
+        reached += best.n
+        found.append((position, best.dst, best.n, reached))
+        left = left.join(left.where(F.col("dst") == best.dst).select("src"), "src", "left_anti")
+        left = write_parquet(left, fresh_path(spark, "follows-left"))
+    chosen = spark.createDataFrame(found, "position int, id bigint, new_followers bigint, reached bigint")
+    totals = followers.join(F.broadcast(chosen.select(F.col("id").alias("dst"))), "dst").groupBy(F.col("dst").alias("id")).agg(
+        F.count(F.lit(1)).alias("followers"))
+    return chosen.join(totals, "id").select("position", "id", "followers", "new_followers", "reached")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flockline.functions.vectors import cosine, dense_dot, dense_norm, sparse_dense_dot, sparse_norm, sparse_to_dense
 from flockline.operators.ordering import top_per_group
+from flockline.operators.skew import HotKeySplit
 from flockline.session import fresh_path
 from flockline.sources.sinks import write_parquet
 
@@ -261,6 +262,29 @@ def recommend_by_mixture_per_reader(mixtures: DataFrame, seeds: DataFrame, k: in
     return top_cosine_per_reader(candidates, profiles, seeds, k, tolerance=0.0)
 
 
+def recommend_by_shared_likes(docs: DataFrame, seeds: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` documents most liked by readers who share a reader's likes: ``file_name, position, label, score``.
+
+    A reader who shares n likes adds n to the score of each of their documents. That is the sum,
+    over the reader's own likes, of how many readers like both documents, so readers are never
+    compared with each other. Popular documents are spread over several tasks. Ties go to the
+    smaller label. Returns a written table.
+    """
+    spark = docs.sparkSession
+    likes = seeds.select("file_name", "label").distinct().join(docs.select("label").distinct(), "label", "left_semi")
+    likes = write_parquet(likes.select("file_name", "label"), fresh_path(spark, "likes"))
+    other = likes.select("file_name", F.col("label").alias("other"))
+    together = likes.join(other, "file_name").where("label != other").groupBy("label", "other").agg(F.count(F.lit(1)).alias("readers"))
+    liked_with = HotKeySplit(together, "label")
+    scores = liked_with.join(likes.select("file_name", F.col("label").alias("own")), "own").groupBy(
+        "file_name", F.col("other").alias("label")).agg(F.sum("readers").alias("score"))
+    unread = scores.join(likes, ["file_name", "label"], "left_anti")
+    top = top_per_group(unread, ["file_name"], [F.desc("score"), F.asc("label")], k)
+    result = write_parquet(top.select("file_name", "position", "label", "score"), fresh_path(spark, "shared-likes"))
+    liked_with.release()
+    return result
+
+
 def holdout_positions(docs: DataFrame, seeds: DataFrame, k: int = 20) -> DataFrame:
     """Hides each reader's last liked document and looks where the recommender puts it.
 

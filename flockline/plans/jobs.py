@@ -66,6 +66,26 @@ def follow_graph_report(spark: SparkSession, source: str, output: str, users: It
     return cm.recommend_follows(edges, labels, query)
 
 
+def campaign_reach_job(spark: SparkSession, source: str, output: str, input_format: str = "lines") -> DataFrame:
+    """Picks ten accounts that together reach the most followers and writes them to ``output``, which must be new."""
+    edges = follows.read_follows(_lines(spark, source, input_format))
+    return write_parquet(graph.campaign_reach(edges, 10), output)
+
+
+def community_changes_job(spark: SparkSession, source: str, output: str, day: str = "2026-11-01",
+                          input_format: str = "lines") -> DataFrame:
+    """Shows how the communities changed since the beginning of a UTC day; writes to ``output``, which must be new.
+
+    The earlier communities are those of the follows that landed before, or at an unknown time.
+    """
+    edges = follows.read_follows_with_origin(_lines(spark, source, input_format)).select("src", "dst", "landed_at")
+    edges = write_parquet(edges, fresh_path(spark, "dated-follows"))
+    start = F.timestamp_seconds(F.unix_date(F.lit(day).cast("date")) * 86400)
+    earlier = edges.where(F.col("landed_at").isNull() | (F.col("landed_at") < start))
+    before, after = (graph.label_propagation(x.select("src", "dst"), 10) for x in (earlier, edges))
+    return write_parquet(cm.community_changes(before, after), output)
+
+
 def link_rank_report(spark: SparkSession, source: str, output: str, input_format: str = "lines") -> DataFrame:
     """The hand-written PageRank job: writes every ranked id to ``output/ranks`` and
     returns the eleven highest (``position, id, rank``)."""

@@ -209,6 +209,14 @@ def dangling_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return graph.dangling_accounts(_edges(spark, folder))
 
 
+def campaign_reach_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.campaign_reach_job(spark, table_path(folder, "follow_lines"), fresh_path(spark, "campaign-reach"))
+
+
+def community_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.community_changes_job(spark, table_path(folder, "follow_lines"), fresh_path(spark, "community-changes"))
+
+
 def link_rank_report(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.link_rank_report(spark, table_path(folder, "follow_lines"), fresh_path(spark, "link-rank"))
 
@@ -293,6 +301,10 @@ def approx_recommend_documents(spark: SparkSession, folder: str) -> DataFrame:
     return term_index.approx_recommend_documents(_docs(spark, folder), _seeds(spark, folder), 20)
 
 
+def recommend_by_shared_likes(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.recommend_by_shared_likes(_docs(spark, folder), _seeds(spark, folder), 20)
+
+
 def recommend_embeddings(spark: SparkSession, folder: str, seeds: Iterable[int] = EMBEDDING_SEEDS) -> DataFrame:
     stored = spark.read.parquet(table_path(folder, "embeddings"))
     return recommend.recommend_embeddings(stored, list(seeds))
