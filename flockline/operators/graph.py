@@ -17,6 +17,10 @@ from flockline.session import fresh_path
 from flockline.sources.sinks import write_parquet
 
 
+#: Ranks that differ by less than this share of the higher one count as equal.
+TIE = 1e-12
+
+
 def account_vertices(edges: DataFrame) -> DataFrame:
     """Every id that occurs as ``src`` or ``dst``, once (``id``)."""
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
@@ -148,8 +152,13 @@ def pagerank_simple(
     Ranks start at 1.0 for every id with an out-edge. Each step, every ranked id sends
     ``rank / outdeg`` along each distinct edge; only ids that received something keep a
     rank, ``reset + (1 - reset) * received``. Unnormalised; ``id string, rank double``.
+    The steps work on numbers that stand for the ids, so they shuffle no text.
     """
-    e = links.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = links.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    numbers = with_row_index(account_vertices(pairs), ["id"], "number")
+    number_of = lambda end: numbers.select(F.col("id").alias(end), F.col("number").alias(f"{end}_number"))
+    e = pairs.join(number_of("src"), "src").join(number_of("dst"), "dst").select(
+        F.col("src_number").alias("src"), F.col("dst_number").alias("dst")).persist(StorageLevel.MEMORY_AND_DISK)
     out = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     shares = e.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("share"))
     split = HotKeySplit(shares, "src")
@@ -161,10 +170,10 @@ def pagerank_simple(
             (F.lit(reset) + F.lit(keep) * F.sum("c")).alias("rank")
         )
 
-    store = _store(e, state_dir, "pagerank-simple", save_every, reset)
+    store = _store(pairs, state_dir, "pagerank-simple", save_every, reset)
     ranks = run_steps(store, lambda: out.select(F.col("src").alias("id"), F.lit(1.0).alias("rank")), step, iterations)
-    _release(split, e)
-    return ranks
+    _release(split, e, pairs)
+    return ranks.withColumnRenamed("id", "number").join(numbers, "number").select("id", "rank")
 
 
 def label_propagation(
@@ -207,8 +216,14 @@ def rank_order(ranks: DataFrame) -> DataFrame:
 
 
 def top_ranked(ranks: DataFrame, n: int = 11) -> DataFrame:
-    """The ``n`` highest ranks, ``position`` 1..n; near-equal ranks ordered by id."""
-    top = with_tie_value(ranks, "rank").orderBy(F.desc("tie_value"), F.asc("id")).limit(n)
+    """The ``n`` highest ranks, ``position`` 1..n; near-equal ranks ordered by id.
+
+    Only the highest rows, and those whose ranks are nearly equal to the last of them, are sorted.
+    """
+    lowest, below = ranks.select("rank").orderBy(F.desc("rank")).limit(n).agg(F.min("rank")).first()[0], None
+    while lowest != below:  # a run of near-equal ranks goes on as long as the next one is near
+        below, lowest = lowest, ranks.where(F.col("rank") >= F.lit(lowest) - TIE * F.abs(F.lit(lowest))).agg(F.min("rank")).first()[0]
+    top = with_tie_value(ranks.where(F.col("rank") >= F.lit(lowest)), "rank", TIE).orderBy(F.desc("tie_value"), F.asc("id")).limit(n)
     w = Window.orderBy(F.desc("tie_value"), F.asc("id"))
     return top.select(F.row_number().over(w).cast("int").alias("position"), "id", "rank")
 

@@ -7,7 +7,6 @@ is written after the state itself, so a half-written step is never read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,26 +55,15 @@ def run_steps(store: StepStore, initial, step_fn, steps: int) -> DataFrame:
     """Run ``step_fn`` ``steps`` times from ``initial()``, resuming from ``store`` if possible.
 
     ``initial`` is a callable so that a resumed run does not even plan the start state.
-    Between writes, each step's state is persisted and materialised, so the next step
-    reads it from the cache. Every ``store.every`` steps
-    the state is written to storage and read back: that cuts the plan, bounds what a lost
-    cached partition costs to recompute, and is where a stopped run resumes. Only then are
-    the step caches released, newest first (releasing an older cache first would make
-    Spark rebuild every cache that depends on it).
+    Every ``store.every`` steps the state is written to storage and read back: that cuts the
+    plan, bounds what a lost executor costs to recompute, and is where a stopped run resumes.
+    The steps between two writes run as one plan, so a step should read its state only once.
     """
     done, state = store.latest()
     if state is None or done > steps:
         done, state = 0, initial()
-    held: list[DataFrame] = []
     for step in range(done + 1, steps + 1):
         state = step_fn(state, step)
         if store.due(step, steps):
             state = store.save(step, state)
-            for df in reversed(held):
-                df.unpersist()
-            held = []
-        else:
-            state = state.persist(StorageLevel.MEMORY_AND_DISK)
-            state.count()
-            held.append(state)
     return state

@@ -4,66 +4,69 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flockline.session import intermediate_table
+
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
+def _in_order(df: DataFrame, cols: Sequence[Column]) -> DataFrame:
+    """A written table of the rows with the range ``__part`` they fall into and their place ``__at`` in it.
+
+    Ranges are sampled anew whenever a plan runs, so the rows are stored for later passes.
+    """
+    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols).withColumn("__at", F.monotonically_increasing_id())
+    return intermediate_table(ranged.withColumn("__part", F.shiftright("__at", _PART_BITS)), "ordered")
+
+
+def _earlier_parts() -> WindowSpec:
+    """The rows of all earlier parts, in a table with one row for each part."""
+    return Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def with_row_index(df: DataFrame, order_by: Sequence[Column | str], name: str = "row_index") -> DataFrame:
     """Number rows 0, 1, 2, ... without gaps in the given order, without a global window.
 
     Rows are range-partitioned and sorted on ``order_by`` (a hot prefix of the key is split
     across partitions by the range sampler), each row gets its position inside its
     partition, and a prefix sum over the per-partition counts (one row per partition, a
-    bounded table) gives the offset of each partition. The ordered rows are persisted so
-    both passes see the same partition contents.
+    bounded table) gives the offset of each partition.
     """
-    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = (
-        df.repartitionByRange(*cols)
-        .sortWithinPartitions(*cols)
-        .withColumn("__mid", F.monotonically_increasing_id())
-        .withColumn("__part", F.shiftright("__mid", _PART_BITS))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    ranged = _in_order(df, [F.col(c) if isinstance(c, str) else c for c in order_by])
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        "__part",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("__offset"),
-    )
-    local = F.col("__mid") - F.shiftleft(F.col("__part"), _PART_BITS)
+    before = F.sum("__n").over(_earlier_parts())
+    offsets = counts.select("__part", F.coalesce(before, F.lit(0)).alias("__offset"))
+    local = F.col("__at") - F.shiftleft(F.col("__part"), _PART_BITS)
     return (
         ranged.join(F.broadcast(offsets), "__part")
         .withColumn(name, F.col("__offset") + local)
-        .drop("__mid", "__part", "__offset")
+        .drop("__at", "__part", "__offset")
     )
 
 
-def with_tie_value(df: DataFrame, value: str, tolerance: float = 1e-12, block: int = 1 << 16) -> DataFrame:
+def with_tie_value(df: DataFrame, value: str, tolerance: float = 1e-12) -> DataFrame:
     """Adds ``tie_value``: the highest value of the run of near-equal values that a row is in.
 
-    A run ends where the next lower value is more than ``tolerance`` times smaller. Only the
-    distinct values are sorted; they are looked at in blocks, and one row of each block tells
-    the next one how it ended. A null value has a null ``tie_value``.
+    A run ends where the next lower value is more than ``tolerance`` times smaller. Runs are found
+    in the sorted rows themselves, so rows that share one value are spread over many tasks; each
+    part of the rows learns from a table with one row per part how the part before it ended.
+    A null value has a null ``tie_value``.
     """
-    values = with_row_index(df.where(F.col(value).isNotNull()).select(F.col(value).alias("v")).distinct(), [F.desc("v")], "place")
-    values = values.withColumn("block", F.floor(F.col("place") / block))
-    ends = values.groupBy((F.col("block") + 1).alias("block")).agg(F.min("v").alias("before"))
-    in_block = Window.partitionBy("block").orderBy("place")
-    above = F.coalesce(F.lag("v").over(in_block), F.col("before"))
-    starts = values.join(ends, "block", "left").withColumn("above", above)
-    is_start = F.col("above").isNull() | (F.col("above") - F.col("v") > tolerance * F.abs("above"))
-    starts = starts.withColumn("head", F.last(F.when(is_start, F.col("v")), ignorenulls=True).over(in_block))
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # one row for each block
-    heads = starts.groupBy("block").agg(F.min("head").alias("head"))
-    carried = heads.select("block", F.last("head", ignorenulls=True).over(earlier).alias("carried"))
-    ties = starts.join(carried, "block").select("v", F.coalesce("head", "carried").alias("tie_value"))
-    return df.join(ties, F.col(value) == F.col("v"), "left").drop("v")
+    v = F.col(value)
+    rows = _in_order(df, [F.desc_nulls_last(value), F.xxhash64(*df.columns)])
+    ends = rows.groupBy("__part").agg(F.min(value).alias("low"))
+    ends = ends.select("__part", F.last("low").over(_earlier_parts()).alias("__before"))
+    in_part = Window.partitionBy("__part").orderBy("__at")
+    rows = rows.join(F.broadcast(ends), "__part").withColumn("__above", F.coalesce(F.lag(value).over(in_part), F.col("__before")))
+    is_start = F.col("__above").isNull() | (F.col("__above") - v > tolerance * F.abs("__above"))
+    rows = rows.withColumn("__head", F.last(F.when(is_start, v), ignorenulls=True).over(in_part))
+    heads = rows.groupBy("__part").agg(F.min("__head").alias("head"))
+    earlier = F.last("head", ignorenulls=True).over(_earlier_parts())
+    heads = heads.select("__part", earlier.alias("__carried"))
+    found = rows.join(F.broadcast(heads), "__part")
+    return found.select(*df.columns, F.when(v.isNotNull(), F.coalesce("__head", "__carried")).alias("tie_value"))
 
 
 def top_per_group(

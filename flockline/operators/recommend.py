@@ -12,6 +12,8 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,12 +116,14 @@ def unseen_documents(docs: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def vector_mean(df: DataFrame, col: str, by: list[str]) -> DataFrame:
-    """Element-wise mean of dense array ``col`` per group ``by``: ``*by, centroid, n``."""
-    exploded = df.select(*by, F.posexplode(col).alias("pos", "x"))
-    means = exploded.groupBy(*by, "pos").agg(F.avg("x").alias("m"))
-    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    packed = means.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("pos", "m"))).alias("e"))
-    return counts.join(packed, by).select(*by, F.transform("e", lambda s: s["m"]).alias("centroid"), "n")
+    """Element-wise mean of dense array ``col`` per group ``by``: ``*by, centroid, n``.
+
+    The vectors have no nulls, and those of a group have equal lengths. Each task sends on one
+    sum for each group, however many vectors it has.
+    """
+    vectors = df.select(*by, array_to_vector(F.col(col)).alias("v"))
+    means = vectors.groupBy(*by).agg(Summarizer.mean(F.col("v")).alias("mean"), F.count(F.lit(1)).alias("n"))
+    return means.select(*by, vector_to_array("mean").alias("centroid"), "n")
 
 
 def recommend_by_mixture(mixtures: DataFrame, seeds: DataFrame, vector: str = "topic_distribution") -> DataFrame:

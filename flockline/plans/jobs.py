@@ -60,7 +60,7 @@ def follow_graph_report(spark: SparkSession, source: str, output: str, users: It
     labels = graph.label_propagation(edges, 10, state_dir=f"{output}/_state/label_propagation")
     labels = write_parquet(labels, f"{output}/communities", mode="overwrite")
     ranks = graph.pagerank(edges, 50, 0.01, state_dir=f"{output}/_state/pagerank")
-    ordered = graph.rank_order(ranks).sortWithinPartitions("position")
+    ordered = graph.rank_order(ranks).orderBy("position")
     write_parquet(ordered, f"{output}/ranks", mode="overwrite")
     query = cm.user_frame(spark, users)
     return cm.recommend_follows(edges, labels, query)

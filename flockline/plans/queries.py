@@ -48,6 +48,11 @@ def _docs(spark, folder):
     return corpus.read_term_counts(_lines(spark, folder, "term_count_lines"))
 
 
+def _plain_docs(spark, folder):
+    """Documents without the corpus-wide ``size``, which takes a second scan."""
+    return corpus.read_term_count_documents(_lines(spark, folder, "term_count_lines")).select("label", "indices", "values")
+
+
 def _seeds(spark, folder, files=None):
     return corpus.read_seed_ids(_lines(spark, folder, "seed_lines"), files)
 
@@ -138,7 +143,7 @@ def merge_follow_edges(spark: SparkSession, folder: str, table: str | None = Non
 
 
 def corpus_term_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return relational.corpus_term_totals(_docs(spark, folder))
+    return relational.corpus_term_totals(_plain_docs(spark, folder))
 
 
 # --- Follower graph ---------------------------------------------------------------------------
@@ -270,11 +275,11 @@ def approx_top_followed(spark: SparkSession, folder: str) -> DataFrame:
 # --- Documents and readers -----------------------------------------------------------------------
 
 def seed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return recommend.seed_documents(_docs(spark, folder), _seeds(spark, folder))
+    return recommend.seed_documents(_plain_docs(spark, folder), _seeds(spark, folder))
 
 
 def seed_label_mean(spark: SparkSession, folder: str) -> DataFrame:
-    return recommend.seed_label_mean(_docs(spark, folder), _seeds(spark, folder))
+    return recommend.seed_label_mean(_plain_docs(spark, folder), _seeds(spark, folder))
 
 
 def seed_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,7 +295,7 @@ def recommend_documents(spark: SparkSession, folder: str, seed_file: str) -> Dat
 
 
 def unseen_documents(spark: SparkSession, folder: str, seed_file: str) -> DataFrame:
-    return recommend.unseen_documents(_docs(spark, folder), _seeds(spark, folder, [seed_file]))
+    return recommend.unseen_documents(_plain_docs(spark, folder), _seeds(spark, folder, [seed_file]))
 
 
 def recommend_documents_per_reader(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -39,6 +39,19 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def intermediate_table(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as a table under the work folder, which is deleted when the session's process ends.
+
+    They are computed once, keep their order within files, and are safe from lost executors.
+    """
+    spark = rows.sparkSession
+    where = fresh_path(spark, name)
+    rows.write.parquet(where)
+    path = spark._jvm.org.apache.hadoop.fs.Path(where)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(where)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "flockline") -> SparkSession:
     """A local session configured the way the library expects (UTC, AQE, no UI)."""
     return (

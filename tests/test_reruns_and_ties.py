@@ -25,12 +25,23 @@ def test_state_belongs_to_its_graph_and_a_stopped_run_goes_on(spark, scratch, na
     assert {str(x) for x in run(edges(10), scratch, 4)} == {"11", "12", "13"}
 
 
-@pytest.mark.parametrize("block", [1, 2, 1000])
-def test_values_within_the_tolerance_are_one_run(spark, block):
+@pytest.mark.parametrize("merge_small_parts", ["true", "false"])
+def test_values_within_the_tolerance_are_one_run(spark, merge_small_parts):
     values = [2.000000000004, 2.0, 1.23456789012501, 1.23456789012499, 0.5, 0.0, None]
-    found = with_tie_value(spark.createDataFrame([(x,) for x in values], "rank double"), "rank", block=block)
-    ties = {x["rank"]: x["tie_value"] for x in found.collect()}
-    assert ties == {x: x for x in values} | {1.23456789012499: 1.23456789012501}
+    rows = spark.createDataFrame([(i, x) for i in range(30) for x in values if x != 0.5 or i == 0], "id bigint, rank double")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merge_small_parts)
+    found = with_tie_value(rows, "rank").collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert {x["rank"]: x["tie_value"] for x in found} == {x: x for x in values} | {1.23456789012499: 1.23456789012501}
+    assert len(found) == len({(x.id, x["rank"]) for x in found}) == 6 * 30 + 1
+
+
+def test_top_ranks_take_in_all_near_ties(spark):
+    ranks = [(9, 5.0), (8, 1.0), (7, 1.0 - 8e-13), (1, 1.0 - 16e-13), (2, 0.9)]  # each near the one before
+    top = graph.top_ranked(spark.createDataFrame(ranks, "id bigint, rank double"), 2)
+    assert [(x.position, x.id) for x in top.collect()] == [(1, 9), (2, 1)]
+    assert graph.top_ranked(top.where("false").select("id", "rank"), 2).count() == 0
 
 
 def test_dense_vectors_have_zeros_between_the_entries(spark):
