@@ -212,11 +212,11 @@ def families(sets: DataFrame) -> DataFrame:
 
     ``sets`` has digest, n_shingles, signature and keys. Sets meet where they share a key and
     have sizes near enough: each is dealt to its own class of sizes and to the next one. Keys
-    that the same sets share are tried once.
+    that the same sets share are tried once; sums of two independent hashes tell which sets share a key.
     """
     keys = sets.select("digest", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.shiftright("digest", 20)).alias("sum")).where("n > 1")
-    tried = written(shared.groupBy("n", "sum").agg(F.min("key").alias("key")).select("key"), "keys")
+    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.shiftright("digest", 20)).alias("sum"), F.sum(F.shiftright(F.xxhash64("digest"), 20)).alias("other_sum")).where("n > 1")
+    tried = written(shared.groupBy("n", "sum", "other_sum").agg(F.min("key").alias("key")).select("key"), "keys")
     met = keys.where(may_be_in("key", tried)).join(tried, "key").join(sets.select("digest", "n_shingles", "signature"), "digest")
     size_class = F.floor(F.log(F.col("n_shingles").cast("double")) / np.log(100 / PERCENT) - 1e-9)
     cells = met.withColumn("class", F.explode(F.array(size_class, size_class + 1)))

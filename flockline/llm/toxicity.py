@@ -31,6 +31,7 @@ STEPS, WARM_UP, RATE = 70, 35, 0.2
 class Model(NamedTuple):
     weights: np.ndarray  # of each bucket: its embedding times the difference of the softmax's rows
     bias: float
+    empty: float  # the logit of a text without words
 
 
 class Bags(NamedTuple):
@@ -78,13 +79,13 @@ def means(values: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
 
 
 def logits(model: Model, bag: Bags, texts: int) -> np.ndarray:
-    """The worst passage's logit of each text; a text without words has that of an empty passage."""
+    """The worst passage's logit of each text."""
     n_words = int(bag.word_of.max()) + 1 if len(bag.word_of) else 0
     by_word = means(model.weights[bag.bucket], bag.word_of, n_words)
     by_passage = means(by_word[bag.word], bag.passage_of, len(bag.text_of)) + model.bias
     worst = np.full(texts, -np.inf)
     np.maximum.at(worst, bag.text_of, by_passage)
-    return np.where(np.isinf(worst), min(model.bias, 0.0), worst)
+    return np.where(np.isinf(worst), model.empty, worst)
 
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
@@ -125,7 +126,8 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
             second += 0.01 * (gradient[name] ** 2 - second)
             values[name] -= RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     difference = values["softmax"][1] - values["softmax"][0]
-    return Model((difference @ values["embedding"]).astype(np.float32), float(values["bias"][1] - values["bias"][0]))
+    bias = float(values["bias"][1] - values["bias"][0])
+    return Model((difference @ values["embedding"]).astype(np.float32), bias, min(bias, 0.0))
 
 
 def chosen(labels: DataFrame, most: tuple[int, int] = MOST_TRAINING) -> DataFrame:
@@ -137,14 +139,16 @@ def chosen(labels: DataFrame, most: tuple[int, int] = MOST_TRAINING) -> DataFram
 def train(labelled: DataFrame, most: tuple[int, int] = MOST_TRAINING) -> Model:
     """Fits a model to rows of text and toxic, at most so many with 0 and with 1 as ``most`` says.
 
-    The rows with the lowest hashes of their texts are taken. Without rows of both labels, the
-    model gives every text the share of toxic rows, or 0 without any row.
+    The rows with the lowest hashes of their texts are taken. Without rows of both labels,
+    or without a word in them, the model gives every text the share of toxic rows, or 0 without any row.
     """
     rows = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
     parts = [rows.where(F.col("toxic") == k).orderBy(F.xxhash64("text"), "text").limit(most[k]).toArrow() for k in (0, 1)]
-    if not all(len(x) for x in parts):
-        return Model(np.zeros(BUCKETS, np.float32), 30.0 if len(parts[1]) else -30.0)
     sample = pa.concat_tables(parts).combine_chunks()
+    clean, toxic = map(len, parts)
+    if not clean or not toxic or not len(bags(sample["text"].combine_chunks()).word):
+        logit = float(np.log(toxic / clean)) if clean and toxic else 30.0 if toxic else -30.0
+        return Model(np.zeros(BUCKETS, np.float32), logit, logit)
     return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
 
 

@@ -73,11 +73,11 @@ def judge(pages: DataFrame, rules: list[Rule], labelled: DataFrame) -> DataFrame
     1. A null url, or one without ``://``, has an empty host and path. Columns of the result's names are
     replaced; repeated rows are judged each; an empty table gives an empty result.
     """
-    addresses = with_address(pages, rules)
+    addresses = with_address(pages.select("url", F.struct("*").alias("_page")), rules)  # no name of the pages can clash
     model = train(with_address(labelled.select("url", F.col("verdict").alias("label")), []).select("host", "path", F.col("label").alias("verdict")))
     if isinstance(model, str):
         scored = addresses.withColumn("block_score", F.lit(float(model == "block")))
     else:
         scored = model.transform(with_letters(addresses)).withColumn("block_score", vector_to_array("_probability")[1])
     other = F.when(F.col("block_score") >= 0.5, F.lit("block")).otherwise(F.lit("allow"))
-    return scored.select(*[x for x in pages.columns if x not in RESULTS], "host", "path", "rule", F.coalesce("verdict", other).alias("verdict"), "block_score")
+    return scored.select(*[F.col("_page")[x].alias(x) for x in pages.columns if x not in RESULTS], "host", "path", "rule", F.coalesce("verdict", other).alias("verdict"), "block_score")
