@@ -2,6 +2,7 @@
 
 from flockline.operators import communities as cm
 from flockline.operators import graph
+from flockline.operators.iterative import StepStore
 from flockline.plans import queries
 from flockline.sources import follows
 from tests.lines import edges_table
@@ -11,17 +12,25 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_graph_step_plans_stay_in_the_jvm(spark):
+def test_graph_step_plans_stay_in_the_jvm(spark, monkeypatch):
     edges = follows.read_follows(edges_table(spark, [(1, 2), (2, 1), (3, 1)]))
-    for df in (graph.pagerank(edges, 2, 0.01), graph.label_propagation(edges, 2)):
-        plan = _plan(df)
-        assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+    links = edges.select(*[edges[x].cast("string").alias(x) for x in ("src", "dst")])
+    plans, save = [], StepStore.save
+    monkeypatch.setattr(StepStore, "save", lambda self, step, state: plans.append(_plan(state)) or save(self, step, state))
+    graph.pagerank(edges, 2, 0.01)
+    graph.label_propagation(edges, 2)
+    graph.pagerank_simple(links, 2)
+    assert len(plans) == 3  # two steps in each
+    for plan in plans:
+        assert "HashAggregate" in plan and "Join" in plan
+        assert "EvalPython" not in plan and "CartesianProduct" not in plan
 
 
 def test_community_members_broadcasts_the_query_side(spark):
     edges = follows.read_follows(edges_table(spark, [(1, 2), (2, 1), (3, 1), (4, 4)]))
     labels = graph.label_propagation(edges, 2)
     df = cm.community_members(labels, cm.user_frame(spark, [1, 4]))
+    assert "BroadcastHashJoin" in _plan(df) and "SortMergeJoin" not in _plan(df)
     assert sorted((r.user, r.id) for r in df.collect()) == sorted(
         [(u, i) for u, c in [(r.id, r.community) for r in labels.collect() if r.id in (1, 4)]
          for i, c2 in [(r.id, r.community) for r in labels.collect()] if c2 == c])
