@@ -18,9 +18,11 @@ ONE_INPUT = {
     "link-rank": jobs.link_rank_report,
     "campaign-reach": jobs.campaign_reach_job,
     "community-changes": jobs.community_changes_job,
+    "follow-holdout": jobs.follow_holdout_job,
     "em-topics": jobs.em_topic_job,
     "post-corpus": jobs.post_corpus_job,
     "post-topics": jobs.post_topic_job,
+    "topic-trend": jobs.topic_trend_job,
     "topic-count": jobs.topic_count_job,
 }
 CORPUS_AND_SEEDS = {"topic-recommend": jobs.topic_recommend_job, "recommender-holdout": jobs.recommender_holdout_job}

@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockline.operators import communities as cm
-from flockline.operators import deliveries, graph, post_terms, recommend, relational, topics
+from flockline.operators import deliveries, follow_holdout, graph, post_terms, recommend, relational, topics
 from flockline.session import fresh_path
 from flockline.sources import corpus, follows, posts
 from flockline.sources.lines import load_line_table, load_text_files, read_lines
@@ -72,6 +72,12 @@ def campaign_reach_job(spark: SparkSession, source: str, output: str, input_form
     return write_parquet(graph.campaign_reach(edges, 10), output)
 
 
+def _landed_before(day: str) -> Column:
+    """Whether a row landed before a UTC day began, or at an unknown time."""
+    start = F.timestamp_seconds(F.unix_date(F.lit(day).cast("date")) * 86400)
+    return F.col("landed_at").isNull() | (F.col("landed_at") < start)
+
+
 def community_changes_job(spark: SparkSession, source: str, output: str, day: str = "2026-11-01",
                           input_format: str = "lines") -> DataFrame:
     """Shows how the communities changed since the beginning of a UTC day; writes to ``output``, which must be new.
@@ -80,12 +86,29 @@ def community_changes_job(spark: SparkSession, source: str, output: str, day: st
     """
     edges = follows.read_follows_with_origin(_lines(spark, source, input_format)).select("src", "dst", "landed_at")
     edges = write_parquet(edges, fresh_path(spark, "dated-follows"))
-    start = F.timestamp_seconds(F.unix_date(F.lit(day).cast("date")) * 86400)
-    earlier = edges.where(F.col("landed_at").isNull() | (F.col("landed_at") < start))
+    earlier = edges.where(_landed_before(day))
     before, after = (graph.label_propagation(x.select("src", "dst"), 10) for x in (earlier, edges))
     return write_parquet(cm.community_changes(before, after), output)
 
 
+def follow_holdout_job(spark: SparkSession, source: str, output: str, day: str = "2026-11-01",
+                       input_format: str = "lines") -> DataFrame:
+    """Tests both follow recommenders on the follows that landed since the beginning of a UTC day.
+
+    They know the earlier follows only. Writes ``follows`` (``src, dst, by_community, position``: each new
+    follow between known accounts and who had suggested it) and ``report`` (the number of suggestions and the
+    share of follows found, by recommender) under ``output``, which must be new; returns the follows.
+    """
+    edges = follows.read_follows_with_origin(_lines(spark, source, input_format)).select("src", "dst", "landed_at")
+    edges = write_parquet(edges, fresh_path(spark, "dated-follows"))
+    known, later = edges.where(_landed_before(day)), edges.where(~_landed_before(day))
+    labels, suggestions = graph.label_propagation(known, 10), graph.followee_suggestions(known)
+    tested = follow_holdout.later_follows(known, later)
+    found = write_parquet(follow_holdout.suggested_follows(tested, labels, suggestions), f"{output}/follows")
+    write_parquet(follow_holdout.recommender_report(found, known, labels, suggestions), f"{output}/report")
+    return found
+
+
 def link_rank_report(spark: SparkSession, source: str, output: str, input_format: str = "lines") -> DataFrame:
     """The hand-written PageRank job: writes every ranked id to ``output/ranks`` and
     returns the eleven highest (``position, id, rank``)."""
@@ -183,6 +206,17 @@ def post_topic_job(spark: SparkSession, source: str, output: str, input_format:
     return heaviest.join(numbers, "number").select("topic", "rank", "term", "weight")
 
 
+def topic_trend_job(spark: SparkSession, source: str, output: str, input_format: str = "lines") -> DataFrame:
+    """Shows how the share of each topic of the posts changes from week to week.
+
+    Writes what :func:`post_topic_job` writes, and the result as ``trend``, under ``output``.
+    """
+    heaviest = post_topic_job(spark, source, output, input_format)
+    mixtures = spark.read.parquet(f"{output}/document_topics")
+    landed = latest_posts(posts.read_posts_with_origin(_lines(spark, source, input_format, numbered=True)), ["landed_at"])
+    return write_parquet(topics.weekly_shares(mixtures, landed, heaviest), f"{output}/trend")
+
+
 def topic_count_job(spark: SparkSession, source: str, output: str, input_format: str = "lines") -> DataFrame:
     """Compares 3, 10 and 30 topics on held-out documents, those whose label is divisible by 10.
 

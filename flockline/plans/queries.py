@@ -222,6 +222,10 @@ def community_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.community_changes_job(spark, table_path(folder, "follow_lines"), fresh_path(spark, "community-changes"))
 
 
+def follow_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.follow_holdout_job(spark, table_path(folder, "follow_lines"), fresh_path(spark, "follow-holdout"))
+
+
 def link_rank_report(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.link_rank_report(spark, table_path(folder, "follow_lines"), fresh_path(spark, "link-rank"))
 
@@ -390,6 +394,10 @@ def post_topic_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.post_topic_job(spark, table_path(folder, "post_lines"), fresh_path(spark, "post-topic-job"))
 
 
+def topic_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.topic_trend_job(spark, table_path(folder, "post_lines"), fresh_path(spark, "topic-trend"))
+
+
 def topic_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.topic_count_job(spark, table_path(folder, "term_count_lines"), fresh_path(spark, "topic-count-job"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -29,7 +31,7 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
 POST_VERSION_ORDER = ("has_landed", "landed_at", "file_name", "line_no")
 
 
-def latest_posts(versions: DataFrame) -> DataFrame:
-    """The version of each post that landed last (no time counts as oldest), then by file name and line."""
+def latest_posts(versions: DataFrame, keep: Sequence[str] = ("content", "file_name", "line_no", "landed_at")) -> DataFrame:
+    """The version of each post that landed last (no time counts as oldest), then by file name and line: ``label, *keep``."""
     versions = versions.withColumn("has_landed", F.col("landed_at").isNotNull())
-    return latest_versions(versions, "label", POST_VERSION_ORDER, ["content", "file_name", "line_no", "landed_at"])
+    return latest_versions(versions, "label", POST_VERSION_ORDER, keep)

@@ -1,5 +1,6 @@
 """Corpora and topics made from posts, and the choice of the number of topics."""
 
+import datetime as dt
 import re
 from collections import Counter
 
@@ -57,3 +58,19 @@ def test_topic_counts_are_compared_on_held_out_rows(spark, scratch):
     best = min(rows, key=lambda r: (r.log_perplexity, r.k))
     assert [r.k for r in rows if r.best] == [best.k]
     assert topics.load_topic_model(spark, f"{scratch}/out/model").topicsMatrix().numCols == best.k
+
+
+def test_topic_shares_are_weekly_means_of_the_stored_mixtures(spark, scratch):
+    utc = dt.timezone.utc
+    landed = {"sunday": dt.datetime(2026, 10, 4, 23, 59, 59, tzinfo=utc), "monday": dt.datetime(2026, 10, 5, tzinfo=utc), "unknown": None}
+    text = lambda i: "red green blue" if i % 3 else "salt sugar flour"
+    files = {name: [f"{i}\t{text(i)}" for i in range(k, k + 20)] for k, name in zip((0, 15, 100), landed)}  # five posts come again on Monday
+    files["monday"].append("99\t。")
+    line_table(spark, files, landed).write.parquet(f"{scratch}/posts")
+    rows = jobs.topic_trend_job(spark, f"{scratch}/posts", f"{scratch}/out").collect()
+
+    weeks = {dt.date(2026, 9, 28): range(15), dt.date(2026, 10, 5): range(15, 35), None: range(100, 120)}
+    mixtures = {x.label: x.topic_distribution for x in spark.read.parquet(f"{scratch}/out/document_topics").collect()}
+    expected = {(week, k): (len(ids), pytest.approx(sum(mixtures[i][k] for i in ids) / len(ids))) for week, ids in weeks.items() for k in range(10)}
+    assert {(x.week, x.topic): (x.n_posts, x.share) for x in rows} == expected and len(rows) == 30
+    assert len({(x.topic, tuple(x.terms)) for x in rows}) == 10 and all(len(set(x.terms)) == 3 for x in rows)
