@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockline.operators.graph import account_vertices
+from flockline.session import intermediate_table
 
 
 def approx_account_count(edges: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -47,10 +47,8 @@ def top_followed(edges: DataFrame, n: int = 100, broadcast_limit: int = 100_000)
         .groupBy("dst").agg(F.count(F.lit(1)).alias("followers"))
     )
     top = followers.orderBy(F.desc("followers"), F.asc("dst")).limit(n)
+    top = top.select(F.col("dst").alias("id"), F.col("followers").cast("double").alias("followers_estimate"))
+    found = intermediate_table(top, "top-followed")
     lines.unpersist()
-    return top.select(F.col("dst").alias("id"), F.col("followers").cast("double").alias("followers_estimate"))
-
-
-def account_count_exact(edges: DataFrame) -> DataFrame:
-    """Exact distinct account count, for comparison with the estimate."""
-    return account_vertices(edges).agg(F.count(F.lit(1)).cast("double").alias("n_accounts"))
+    edges.unpersist()
+    return found

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flockline.functions.vectors import cosine, dense_dot, dense_norm, sparse_dense_dot, sparse_norm, sparse_to_dense
 from flockline.operators.ordering import top_per_group
-from flockline.operators.skew import HotKeySplit
+from flockline.operators.skew import HotKeySplit, spread_join
 from flockline.session import fresh_path
 from flockline.sources.sinks import write_parquet
 
@@ -30,7 +30,7 @@ def _token_sum(values):
 
 def seed_documents(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every matched (seed row, document row) pair: ``file_name, label, n_terms, n_tokens``."""
-    matched = seeds.join(docs, "label")
+    matched = spread_join(seeds, docs, "label")
     return matched.select(
         "file_name", "label",
         F.size("indices").cast("int").alias("n_terms"),
@@ -40,7 +40,7 @@ def seed_documents(docs: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def seed_label_mean(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     """``file_name, mean_label, n_matched`` over each file's matched pairs."""
-    matched = seeds.join(docs.select("label"), "label")
+    matched = spread_join(seeds, docs.select("label"), "label")
     return matched.groupBy("file_name").agg(
         F.avg("label").alias("mean_label"), F.count(F.lit(1)).alias("n_matched")
     )
@@ -52,7 +52,7 @@ def sparse_profiles(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     Matched documents are read once: the first entry of each (or its empty vector) counts it.
     """
     terms = F.arrays_zip(F.col("indices").alias("i"), F.col("values").alias("v"))
-    entries = seeds.join(docs, "label").select("file_name", "size", F.posexplode_outer(terms).alias("pos", "e"))
+    entries = spread_join(seeds, docs, "label").select("file_name", "size", F.posexplode_outer(terms).alias("pos", "e"))
     sums = entries.groupBy("file_name", F.col("e.i").alias("i")).agg(
         F.sum("e.v").alias("s"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n"), F.max("size").alias("size"))
     # One entry per distinct term of the file's seed documents: bounded by the vocabulary.
@@ -77,7 +77,7 @@ def seed_profiles(docs: DataFrame, seeds: DataFrame) -> DataFrame:
 def seed_cohesion(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     """``file_name, label, cosine`` of every matched seed document against its file's profile."""
     profiles = seed_profiles(docs, seeds)
-    matched = seeds.join(docs, "label")
+    matched = spread_join(seeds, docs, "label")
     joined = matched.join(profiles, "file_name")
     dot = sparse_dense_dot(F.col("indices"), F.col("values"), F.col("centroid"))
     return joined.select(

@@ -9,9 +9,6 @@ from flockline.functions.text import DECIMAL_PATTERN, TERM_PATTERN, control_trim
 from flockline.operators.ordering import with_row_index
 from flockline.sources.lines import apply_error_policy
 
-TERM_REJECT_REASONS = ("bad_label", "bad_term", "bad_order")
-DENSE_REJECT_REASONS = ("bad_number", "bad_width")
-
 
 def parse_term_count_lines(lines: DataFrame) -> DataFrame:
     """Annotate LIBSVM lines ``<label> <i>:<c> ...`` with label, indices, values and reason.

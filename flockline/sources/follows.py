@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from flockline.functions.text import ASCII_SPACE_RUN, as_long, control_trim, drop_trailing, strip_cr
 from flockline.sources.lines import apply_error_policy
 
-FOLLOW_REJECT_REASONS = ("too_few_fields", "bad_id")
-
 
 def parse_follow_lines(lines: DataFrame) -> DataFrame:
     """Annotate lines with ``src``, ``dst`` (bigint) and a reject reason (null if valid).

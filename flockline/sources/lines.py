@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from flockline.functions.text import strip_cr
 
-LINE_COLUMNS = ("file_name", "line_no", "value", "landed_at")
-
 
 def load_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a line table stored as Parquet."""

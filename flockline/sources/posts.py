@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from flockline.functions.text import control_trim, drop_trailing, is_decimal, strip_cr
 from flockline.sources.lines import apply_error_policy
 
-POST_REJECT_REASONS = ("too_few_fields", "bad_id")
-
 
 def parse_post_lines(lines: DataFrame) -> DataFrame:
     """Annotate each line with its parsed label, content and reject reason (null if valid).
