@@ -4,8 +4,8 @@ from flockline.operators import communities as cm
 from flockline.operators import graph
 from flockline.operators.iterative import StepStore
 from flockline.plans import queries
-from flockline.sources import follows
-from tests.lines import edges_table
+from flockline.sources import corpus, follows
+from tests.lines import edges_table, line_table
 
 
 def _plan(df):
@@ -39,3 +39,9 @@ def test_community_members_broadcasts_the_query_side(spark):
 def test_follow_scan_reads_only_the_value_column(spark, sf001):
     df = queries.read_follows(spark, sf001)
     assert "ReadSchema: struct<value:string>" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_corpus_lines_are_split_once(spark):
+    docs = corpus.read_term_count_documents(line_table(spark, {"corpus/d.libsvm": ["1 1:2 3:1", "2 2:x", "3 2:1 1:1", "# note", "4"]}))
+    assert docs._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [(x.label, x.indices, x["values"]) for x in docs.collect()] == [(1.0, [0, 2], [2.0, 1.0]), (4.0, [], [])]
