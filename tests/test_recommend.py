@@ -93,3 +93,11 @@ def test_hidden_document_position(spark):
     got = {r.file_name: tuple(r)[1:] for r in recommend.holdout_positions(docs, seeds, k=1).collect()}
     near = pytest.approx(0.5 ** 0.5)
     assert got == {"a": (2.0, near, 2, 4, False), "c": (5.0, None, None, 4, False), "d": (2.0, near, 2, 4, False)}
+
+
+def test_sparse_dot_needs_no_dense_vector(spark):
+    from pyspark.sql import functions as F
+    from flockline.functions.vectors import sparse_dot
+    rows = spark.createDataFrame([([0, 2_000_000_000], [2.0, 3.0], [2_000_000_000, 5], [4.0, 1.0]), ([1], [2.0], [0], [1.0])],
+                                 "i array<int>, v array<double>, ci array<int>, cv array<double>")
+    assert [x[0] for x in rows.select(sparse_dot(F.col("i"), F.col("v"), F.col("ci"), F.col("cv"))).collect()] == [12.0, 0.0]
