@@ -62,7 +62,8 @@ class BucketedTable:
         if touched:
             merged = merge(self.read(version, touched).unionByName(rows)).withColumn("bucket", bucket)
             folder = self._folder(version, attempt)
-            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+            # A large bucket is written by several tasks.
+            merged.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(folder)
             # What a replaced update alone had filled may be empty now, and then has no folder.
             filled = self.spark.read.schema(f"{self.schema}, bucket int").parquet(folder).select("bucket").distinct()
             filled = {x.bucket for x in filled.collect()} if replaced else touched
