@@ -137,3 +137,33 @@ def test_an_update_rewrites_only_its_buckets_and_a_repeated_one_counts_once(spar
     found = table.update(spark.createDataFrame([(1000, 7), (1001, 7)], "id bigint, n bigint"), total, version=3)
     found = table.update(spark.createDataFrame([(3, 7)], "id bigint, n bigint"), total, version=3)  # replaces all of the third
     assert {x.id: x.n for x in found.collect()} == {0: 6, 3: 8} | {x: 1 for x in range(1, 100) if x != 3}
+
+
+def test_a_delivery_of_many_files_is_one_batch(spark, scratch):
+    from flockline.sources.lines import land_in_order
+    landing, out, runs = f"{scratch}/landing", f"{scratch}/log", []
+
+    def landed():
+        stream = streams.stream_follow_log(streams.line_stream(spark, f"{landing}/*", files_per_trigger=None), out)
+        streams.wait_all(stream)
+        runs.append(spark.read.parquet(f"{out}/log").agg(F.max("batch")).first()[0])
+
+    land_in_order(line_table(spark, FOLLOW_FILES), landing, 3, landed)
+    assert runs == [0, 1, 2]
+    log = {x.file_name: (x.n_follows, x.new_pairs) for x in streams.follow_log(spark, out).collect()}
+    assert log == {"follows/h1.txt": (3, 2), "follows/h2.txt": (2, 1), "follows/h3.txt": (2, 1)}
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, scratch):
+    import os
+    from flockline.sources.bucketed import BucketedTable
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1MB")
+    try:
+        table = BucketedTable(spark, f"{scratch}/t", ["id"], "id bigint, n bigint", buckets=1)
+        found = table.update(spark.range(1_000_000).withColumn("n", F.lit(1)), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    finally:
+        spark.conf.set(size, before)
+    assert found.count() == 1_000_000
+    assert len([x for x in os.listdir(f"{scratch}/t/v=000000001-1/bucket=0") if x.endswith(".parquet")]) > 1
