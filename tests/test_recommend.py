@@ -1,5 +1,9 @@
 """Document scoring: cosine cases, centroid weighting, set difference, blocked top-k."""
 
+from types import SimpleNamespace
+
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +81,14 @@ def test_blocked_top_k_matches_single_reader_scoring(spark, sf001, monkeypatch):
             assert label == row.label or cos == pytest.approx(row.cosine, rel=1e-12)
 
 
+def test_a_reader_reads_only_the_documents_of_its_terms():
+    docs = pd.DataFrame({"label": [1.0, 2.0, 3.0, 4.0], "indices": [[0, 5], [5], [], [7]], "values": [[3.0, 4.0], [2.0], [], [1.0]]})
+    block = recommend.DocumentBlock(docs)
+    block.term_values[block.term_rows == 3] = np.nan  # would show if it were read
+    reader = SimpleNamespace(c_indices=[5, 6], c_values=[3.0, 4.0])
+    assert block.cosines(reader).tolist() == pytest.approx([0.48, 0.6, np.nan, 0.0], nan_ok=True)
+
+
 def test_near_equal_cosines_go_by_label(spark):
     # Vectors in one direction: their cosines differ by rounding at most.
     docs = _sparse_docs(spark, [(1, [0, 1], [1.0, 2.0])] + [(50 - i, [0, 1], [0.1 * i, 0.2 * i]) for i in range(1, 40)]
