@@ -156,27 +156,6 @@ def mixture_profiles(mixtures: DataFrame, seeds: DataFrame, vector: str = "topic
 BLOCK_ENTRIES = 2_000_000  # vector entries of documents, and of profiles, that meet in one task
 
 
-def reader_cosines(docs: pd.DataFrame, readers: pd.DataFrame):
-    """Yields each reader's row and its cosine with every document (NaN where a norm is zero).
-
-    Memory is a few numbers for each vector entry of ``docs``, whatever the vocabulary.
-    """
-    lengths = docs["indices"].map(len).to_numpy(dtype=np.int64)
-    indices = np.concatenate([np.asarray(x, dtype=np.int64) for x in docs["indices"]])
-    values = np.concatenate([np.asarray(x, dtype=np.float64) for x in docs["values"]])
-    rows = np.repeat(np.arange(len(docs)), lengths)
-    norms = np.sqrt(np.bincount(rows, weights=values * values, minlength=len(docs)))
-    terms, column = np.unique(indices, return_inverse=True)
-    for reader in readers.itertuples(index=False):
-        c_indices, c_values = np.asarray(reader.c_indices, dtype=np.int64), np.asarray(reader.c_values, dtype=np.float64)
-        shared = np.isin(c_indices, terms)
-        profile = np.zeros(len(terms))
-        profile[np.searchsorted(terms, c_indices[shared])] = c_values[shared]
-        dots = np.bincount(rows, weights=profile[column] * values, minlength=len(docs))
-        scale = norms * np.sqrt((c_values * c_values).sum())
-        yield reader, np.divide(dots, scale, out=np.full(len(docs), np.nan), where=scale > 0)
-
-
 def joined_ranges(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of several ranges, one range after the other."""
     return np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)

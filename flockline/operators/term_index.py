@@ -1,58 +1,68 @@
 """Close documents by an inverted index, so that most of the corpus is never scored.
 
-The index holds each document's terms with their share of its length, in bands of falling
-weight. A document near the top of a reader's list has at least one term that weighs much in
-both, so a reader's term looks only into the bands that can matter for that reader.
+The index holds each term's documents by falling weight, that is by the term's share of their length.
+A document near the top of a reader's list has at least one term that weighs much in both, so a
+reader looks at the beginning of each term's list only. Documents are indexed in blocks, each in
+one task, and what readers find there is not shuffled before it is scored.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockline.functions.vectors import sparse_norm
 from flockline.operators.ordering import top_per_group
-from flockline.operators.recommend import reader_cosines, sparse_profiles, without_zeros
-from flockline.operators.skew import HotKeySplit
+from flockline.operators.recommend import DocumentBlock, joined_ranges, per_reader_and_block, sparse_profiles, without_zeros
 from flockline.session import fresh_path
 from flockline.sources.sinks import write_parquet
 
-#: Weights of a band are within a factor of two; all below 2**-LAST_BAND are in the last one.
-LAST_BAND = 15
 #: Documents of each term, and terms of each reader, that give the first estimate of a reader's scores.
 CHAMPIONS, FIRST_TERMS = 40, 12
 #: A term of a document counts if it alone brings this part of the reader's ``k``-th best first score.
 LEAST_PART = 0.05
-#: Of the documents found for a reader, so many times ``k`` are scored in full.
+#: Of the documents that a reader finds in a block, so many times ``k`` are scored in full.
 POOL = 20
 
 
-def _band(weight: Column) -> Column:
-    return F.least(F.floor(-F.log2(weight)), F.lit(LAST_BAND)).cast("int")
+def _exact(block: DocumentBlock, rows: np.ndarray, terms: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Cosines of some documents with a profile of length one."""
+    profile = np.zeros(len(block.terms))
+    profile[terms] = parts
+    entries = joined_ranges(block.first[rows], block.lengths[rows])
+    owner = np.repeat(np.arange(len(rows)), block.lengths[rows])
+    dots = np.bincount(owner, weights=profile[block.columns[entries]] * block.values[entries], minlength=len(rows))
+    return dots / block.norms[rows]
 
 
-def _entries(vectors: DataFrame, name: str, indices: str, values: str) -> DataFrame:
-    """``name, term, weight``: the terms of vectors scaled to length one."""
-    norm = sparse_norm(F.col(values))
-    pairs = F.arrays_zip(F.col(indices).alias("term"), F.col(values).alias("value"))
-    rows = vectors.where(norm > 0).select(name, norm.alias("norm"), F.inline(pairs)).where("value != 0")
-    return rows.select(name, "term", (F.col("value") / F.col("norm")).alias("weight"))
+def _highest(scores: np.ndarray, n: int) -> np.ndarray:
+    return np.argpartition(-scores, n - 1)[:n] if len(scores) > n else np.arange(len(scores))
 
 
-def _exact(pairs: DataFrame, docs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``file_name, label, cosine`` of pairs of a reader and a document; of several vectors the closest counts.
+def _near(reader, block: DocumentBlock, unread: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Labels and cosines of about the ``k`` closest unread documents of a block."""
+    terms, values, length = block.profile(reader)
+    terms, parts = terms[values != 0], values[values != 0] / (length or 1.0)
+    open_rows = unread & (block.norms > 0)
 
-    A reader's documents meet in one task, and there are few of them.
-    """
-    def score(found: pd.DataFrame, readers: pd.DataFrame) -> pd.DataFrame:
-        parts = [pd.DataFrame({"file_name": reader.file_name, "label": found["label"], "cosine": scores})
-                 for reader, scores in reader_cosines(found, readers)] if len(found) else []
-        return pd.concat(parts) if parts else pd.DataFrame(columns=["file_name", "label", "cosine"])
+    heaviest = terms[np.argsort(-parts, kind="stable")[:FIRST_TERMS]]
+    champions = joined_ranges(block.term_first[heaviest], np.minimum(block.term_lengths[heaviest], CHAMPIONS))
+    first = np.unique(block.term_rows[champions])
+    scores = _exact(block, first[open_rows[first]], terms, parts)
+    floor = max(0.0, np.partition(scores, -k)[-k]) if len(scores) >= k else 0.0
 
-    chosen = pairs.withColumnRenamed("file_name", "reader").join(docs, "label").groupBy("reader").cogroup(profiles.groupBy("file_name"))
-    scored = chosen.applyInPandas(score, "file_name string, label double, cosine double")
-    return scored.where("cosine is not null and not isnan(cosine)").groupBy("file_name", "label").agg(F.max("cosine").alias("cosine"))
+    # Each term's list begins three after the last one's, and its weights are between -1 and 1.
+    ends = np.searchsorted(block.term_order, 3.0 * terms + 1 - np.minimum(floor * LEAST_PART / np.abs(parts), 1.5), "right")
+    lengths = np.maximum(ends - block.term_first[terms], 0)
+    found = joined_ranges(block.term_first[terms], lengths)
+    so_far = np.bincount(block.term_rows[found], weights=np.repeat(parts, lengths) * block.term_weights[found], minlength=len(unread))
+    rows = np.flatnonzero((so_far > 0) & open_rows)
+    rows = np.sort(rows[_highest(so_far[rows], POOL * k)])
+    cosines = _exact(block, rows, terms, parts)
+    order = np.lexsort((block.labels[rows], -cosines))
+    _, closest = np.unique(block.labels[rows[order]], return_index=True)  # of several vectors the closest counts
+    order = order[np.sort(closest)[:k]]
+    return block.labels[rows[order]], cosines[order]
 
 
 def near_documents(docs: DataFrame, profiles: DataFrame, seeds: DataFrame, k: int = 20) -> DataFrame:
@@ -62,38 +72,14 @@ def near_documents(docs: DataFrame, profiles: DataFrame, seeds: DataFrame, k: in
     c_values`` and ``seeds`` the read ``file_name, label``. Cosines are exact, but a close
     document may be missing. Returns a written table.
 
-    First, the documents in which a reader's heaviest terms weigh most are scored; the ``k``-th of
-    them is a floor under the reader's list. A document without any term that brings some
+    In each block of documents, those in which a reader's heaviest terms weigh most are scored first; the
+    ``k``-th of them is a floor under the reader's list. A document without any term that brings some
     part of that floor is skipped. The others are ordered by what such terms bring, and the best are
-    scored in full. Terms with very many documents are spread over several tasks.
+    scored in full. Each block keeps ``k`` rows per reader.
     """
-    spark = docs.sparkSession
-    docs = write_parquet(docs.select("label", "indices", "values"), fresh_path(spark, "indexed-documents"))
-    profiles = write_parquet(profiles.select("file_name", "c_indices", "c_values"), fresh_path(spark, "profiles"))
-    read = seeds.select("file_name", "label").distinct()
-    index = write_parquet(_entries(docs, "label", "indices", "values").withColumn("band", _band(F.col("weight"))), fresh_path(spark, "term-index"))
-    wanted = _entries(profiles, "file_name", "c_indices", "c_values")
-
-    champions = top_per_group(index, ["term"], [F.desc("weight"), F.asc("label")], CHAMPIONS).select("term", "label")
-    heaviest = top_per_group(wanted, ["file_name"], [F.desc("weight"), F.asc("term")], FIRST_TERMS).select("file_name", "term")
-    first = heaviest.join(champions, "term").select("file_name", "label").distinct().join(read, ["file_name", "label"], "left_anti")
-    best = top_per_group(_exact(first, docs, profiles), ["file_name"], [F.desc("cosine"), F.asc("label")], k)
-    floors = best.groupBy("file_name").agg(F.when(F.count("*") == k, F.min("cosine")).otherwise(0.0).alias("floor"))
-
-    strongest = index.groupBy("term").agg(F.max("weight").alias("strongest"))
-    least = F.coalesce("floor", F.lit(0.0)) * LEAST_PART / F.col("weight")
-    looked_up = wanted.join(floors, "file_name", "left").withColumn("least", least).join(strongest, "term").where("least <= strongest")
-    bands = F.sequence(_band(F.col("strongest")), F.when(F.col("least") > 0, _band(F.least("least", "strongest"))).otherwise(LAST_BAND))
-    place = lambda band: F.col("term") * (LAST_BAND + 1) + band
-    looked_up = looked_up.select("file_name", F.col("weight").alias("part"), "least", "term", F.explode(bands).alias("at")).withColumn("at", place(F.col("at")))
-    postings = HotKeySplit(index.select(place(F.col("band")).alias("place"), "label", "weight"), "place")
-    found = postings.join(looked_up, "at").where("weight >= least").groupBy("file_name", "label").agg(F.sum(F.col("part") * F.col("weight")).alias("so_far"))
-    unread = found.join(read, ["file_name", "label"], "left_anti")
-    pool = top_per_group(unread, ["file_name"], [F.desc("so_far"), F.asc("label")], POOL * k).select("file_name", "label")
-    top = top_per_group(_exact(pool, docs, profiles), ["file_name"], [F.desc("cosine"), F.asc("label")], k)
-    result = write_parquet(top.select("file_name", "label", "cosine"), fresh_path(spark, "near-documents"))
-    postings.release()
-    return result
+    found = per_reader_and_block(docs, profiles, seeds, lambda *x: _near(*x, k), "file_name string, label double, cosine double")
+    top = top_per_group(found, ["file_name"], [F.desc("cosine"), F.asc("label")], k)
+    return write_parquet(top.select("file_name", "label", "cosine"), fresh_path(docs.sparkSession, "near-documents"))
 
 
 def approx_recommend_documents(docs: DataFrame, seeds: DataFrame, k: int = 20) -> DataFrame:

@@ -24,3 +24,13 @@ def test_most_of_the_exact_documents_are_found(spark, monkeypatch):
     assert len(found) == 90 and len(both) >= 0.9 * len(exact)  # 40 of 1000 documents are scored in full for each reader
     assert all(abs(exact[x] - found[x]) < 1e-12 for x in both)
     assert not found.keys() & {(x.file_name, x.label) for x in seeds.collect()}
+
+
+def test_few_documents_leave_a_block(spark, monkeypatch):
+    # Made-up documents that all share a term, so that every reader finds all of them.
+    docs = spark.createDataFrame([(float(i), 9, [0, 1 + i % 8], [1.0, 1.0 + i]) for i in range(400)], "label double, size int, indices array<int>, values array<double>")
+    seeds = spark.createDataFrame([(f"reader {i}", float(i)) for i in range(5)], "file_name string, label double")
+    ranked, plain = [], term_index.top_per_group
+    monkeypatch.setattr(term_index, "top_per_group", lambda df, *x: ranked.append(df.count()) or plain(df, *x))
+    assert term_index.approx_recommend_documents(docs, seeds, 2).count() == 10
+    assert sum(ranked) <= 5 * 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
