@@ -74,3 +74,14 @@ def test_topic_shares_are_weekly_means_of_the_stored_mixtures(spark, scratch):
     expected = {(week, k): (len(ids), pytest.approx(sum(mixtures[i][k] for i in ids) / len(ids))) for week, ids in weeks.items() for k in range(10)}
     assert {(x.week, x.topic): (x.n_posts, x.share) for x in rows} == expected and len(rows) == 30
     assert len({(x.topic, tuple(x.terms)) for x in rows}) == 10 and all(len(set(x.terms)) == 3 for x in rows)
+
+
+def test_mixtures_are_inferred_once_for_scores_and_storage(spark, scratch, monkeypatch):
+    dump = [f"{i}\t{'red green blue' if i % 2 else 'salt sugar flour'}" for i in range(40)]
+    line_table(spark, {"posts/a.txt": dump}).write.parquet(f"{scratch}/posts")
+    inferred, original = [], topics.LocalLDAModel.transform
+    monkeypatch.setattr(topics.LocalLDAModel, "transform", lambda self, docs, *more: inferred.append(1) or original(self, docs, *more))
+    jobs.post_topic_job(spark, f"{scratch}/posts", f"{scratch}/out").collect()
+    assert len(inferred) == 1
+    assert spark.read.parquet(f"{scratch}/out/quality").first().n_tokens == 120
+    assert spark.read.parquet(f"{scratch}/out/document_topics").count() == 40
