@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +20,23 @@ CHARACTER_PAIR = "(?=([一-鿿]{2}))"  # looks ahead, so that pairs overlap
 def post_terms(posts: DataFrame) -> DataFrame:
     """``label, term, occurrences`` of ``label, content`` posts; one row with a null term if there is none.
 
-    Links are taken out first. Words are lower-cased.
+    Links are taken out first. Words are lower-cased. Each label has one post, whose terms are
+    counted on their own, so a task never holds the terms of many posts.
     """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word, pair = re.compile(WORD), re.compile(CHARACTER_PAIR)
+        for batch in batches:
+            places, terms, occurrences = [], [], []
+            for place, text in enumerate(batch.column("text").to_pylist()):
+                found = Counter([w.lower() for w in word.findall(text or "")] + pair.findall(text or "")) or {None: 0}
+                places += [place] * len(found)
+                terms += found.keys()
+                occurrences += found.values()
+            columns = [batch.column("label").take(pa.array(places, pa.int64())), pa.array(terms, pa.string()), pa.array(occurrences, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["label", "term", "occurrences"])
+
     text = F.regexp_replace("content", LINK, " ")
-    words = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.lower(w))
-    terms = F.concat(words, F.regexp_extract_all(text, F.lit(CHARACTER_PAIR), F.lit(1)))
-    return posts.select("label", F.explode_outer(terms).alias("term")).groupBy("label", "term").agg(
-        F.count("term").alias("occurrences"))
+    return posts.select("label", text.alias("text")).mapInArrow(count, "label double, term string, occurrences bigint")
 
 
 def vocabulary(terms: DataFrame, per_thousand: int = 1) -> DataFrame:

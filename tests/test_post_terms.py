@@ -85,3 +85,10 @@ def test_mixtures_are_inferred_once_for_scores_and_storage(spark, scratch, monke
     assert len(inferred) == 1
     assert spark.read.parquet(f"{scratch}/out/quality").first().n_tokens == 120
     assert spark.read.parquet(f"{scratch}/out/document_topics").count() == 40
+
+
+def test_terms_are_counted_post_by_post(spark):
+    found = post_terms.post_terms(spark.createDataFrame([(1.0, "a B b"), (2.0, None), (None, "中文字")], "label double, content string"))
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()  # no table of the terms of many posts
+    assert {tuple(x) for x in found.collect()} == {
+        (1.0, "a", 1), (1.0, "b", 2), (2.0, None, 0), (None, "中文", 1), (None, "文字", 1)}
