@@ -113,3 +113,15 @@ def test_sparse_dot_needs_no_dense_vector(spark):
     rows = spark.createDataFrame([([0, 2_000_000_000], [2.0, 3.0], [2_000_000_000, 5], [4.0, 1.0]), ([1], [2.0], [0], [1.0])],
                                  "i array<int>, v array<double>, ci array<int>, cv array<double>")
     assert [x[0] for x in rows.select(sparse_dot(F.col("i"), F.col("v"), F.col("ci"), F.col("cv"))).collect()] == [12.0, 0.0]
+
+
+def test_full_vectors_are_added_by_columns():
+    rows = [[0.7, 0.2, 0.1], [0.1, 0.3, 0.6]] * 50 + [[0.7, 0.2, 0.1]]
+    docs = pd.DataFrame({"label": np.arange(101.0), "indices": [[0, 1, 2]] * 101, "values": rows})
+    block = recommend.DocumentBlock(docs)
+    block.term_values[:] = np.nan  # would show if documents were looked up by term
+    profile = np.array([0.2, 0.5, 0.3])
+    cosines = block.cosines(SimpleNamespace(c_indices=[0, 1, 2], c_values=profile))
+    vectors = np.array(rows)
+    assert cosines == pytest.approx(vectors @ profile / np.linalg.norm(vectors, axis=1) / np.linalg.norm(profile))
+    assert len(set(cosines[::2])) == 1 and len(set(cosines[1::2])) == 1  # equal documents tie exactly
