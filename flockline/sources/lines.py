@@ -82,11 +82,12 @@ def land_in_order(lines: DataFrame, landing: str, waves: int, landed: Callable[[
     """
     order = Window.orderBy(F.col("landed").isNull(), "landed", "file_name")  # one row for each file
     files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed"))
-    dealt = files.select("file_name", F.ntile(waves).over(order).alias("wave"))
-    rows = lines.join(dealt, "file_name").persist()
+    dealt = files.select("file_name", F.ntile(waves).over(order).alias("wave")).persist()
     for wave in range(1, waves + 1):
-        delivery = rows.where(F.col("wave") == wave).drop("wave")
-        (delivery if landed else delivery.coalesce(1)).write.parquet(f"{landing}/wave={wave:04d}")
+        # The names are broadcast, so a large file stays spread over the tasks that read it.
+        names = F.broadcast(dealt.where(F.col("wave") == wave).select("file_name"))
+        delivery = lines.join(names, "file_name", "left_semi")
+        (delivery if landed else delivery.repartition(1)).write.parquet(f"{landing}/wave={wave:04d}")
         if landed:
             landed()
-    rows.unpersist()
+    dealt.unpersist()

@@ -1,5 +1,6 @@
 """Streams over files landing in two waves equal the batch answer, with no double counting."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from flockline.operators import graph, relational
@@ -169,6 +170,31 @@ def test_a_large_bucket_is_written_by_several_tasks(spark, scratch):
     assert len([x for x in os.listdir(f"{scratch}/t/v=000000001-1/bucket=0") if x.endswith(".parquet")]) > 1
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins as for large tables: Spark does not broadcast a table on its own."""
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")
+    yield
+    spark.conf.set(size, before)
+
+
+def _one_large_file(spark):
+    """The lines of one follow file, read by four tasks."""
+    return spark.range(0, 4000, 1, 4).select(
+        F.lit("f/a.txt").alias("file_name"), F.col("id").alias("line_no"), F.format_string("%d %d", F.col("id"), F.col("id") + 1).alias("value"),
+        F.timestamp_seconds(F.lit(1_790_000_000)).alias("landed_at"))
+
+
+def test_a_large_file_lands_from_several_tasks(spark, scratch, no_small_tables):
+    from flockline.sources.lines import land_in_order
+    land_in_order(_one_large_file(spark), f"{scratch}/landing", 1, lambda: None)
+    landed = spark.read.parquet(f"{scratch}/landing/*")
+    assert landed.count() == 4000 and len(landed.inputFiles()) == 4
+
+
+
 def test_a_table_of_many_files_refits_the_topics_four_times_at_most(spark, scratch):
     from flockline.plans import queries
     lines = line_table(spark, {"docs/a.txt": [f"{i} {1 + i % 3}:2 {4 + i % 3}:1" for i in range(64)]})
