@@ -194,6 +194,18 @@ def test_a_large_file_lands_from_several_tasks(spark, scratch, no_small_tables):
     assert landed.count() == 4000 and len(landed.inputFiles()) == 4
 
 
+def test_the_follow_log_keeps_a_large_file_spread(spark, scratch, no_small_tables):
+    _one_large_file(spark).write.parquet(f"{scratch}/landing/all")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16KB")
+    try:
+        streams.wait_all(streams.stream_follow_log(streams.line_stream(spark, f"{scratch}/landing/*", files_per_trigger=None), f"{scratch}/out"))
+    finally:
+        spark.conf.set(size, before)
+    assert [tuple(x)[2:] for x in streams.follow_log(spark, f"{scratch}/out").collect()] == [(4000, 4000, 4001)]
+    assert len(spark.read.parquet(f"{scratch}/out/_state/follows").inputFiles()) > 1
+
 
 def test_a_table_of_many_files_refits_the_topics_four_times_at_most(spark, scratch):
     from flockline.plans import queries
