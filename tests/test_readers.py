@@ -1,7 +1,9 @@
 """Line parsers: valid rows, skipped rows and reject reasons on hand-made lines."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from flockline.functions.text import as_long, control_trim, padded_long
 from flockline.sources import corpus, follows, posts
 from flockline.sources.lines import read_lines
 from tests.lines import line_table
@@ -54,6 +56,19 @@ def test_read_follows_spacing_rules(spark):
     }
 
 
+def test_follow_lines_are_split_once(spark):
+    t = line_table(spark, {"f.txt": ["1 2"]})
+    for edges in (follows.read_follows(t), follows.read_follows_with_origin(t), follows.read_links(t)):
+        assert edges._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_padded_numbers_equal_trimmed_ones(spark):
+    texts = ["7", " 7\t", "\x00+7\x1f", "\x7f7", "7\x85", "7 7", "", " ", "-", "7.0", "9223372036854775808", "\u30007"]
+    rows = spark.createDataFrame([(x,) for x in texts], "x string")
+    found = rows.select(padded_long(F.col("x")), as_long(control_trim(F.col("x")))).collect()
+    assert [a for a, _ in found] == [b for _, b in found] == [7, 7, 7] + [None] * 9
+
+
 def test_read_links_whitespace_runs(spark):
     t = line_table(spark, {"f.txt": ["1  2", " a\tb c ", "solo", "", "x -\r"]})
     assert sorted((r.src, r.dst) for r in follows.read_links(t).collect()) == [("1", "2"), ("a", "b"), ("x", "-")]
