@@ -1,9 +1,11 @@
 """Collocations: phrases whose words stand together more often than their parts would suggest.
 
 The corpus is dealt into a few shards. A phrase that is frequent in the whole corpus is frequent
-in at least one shard, at a support lowered in proportion. So each shard is mined by hashes of all
-its phrases, and only what is frequent in some shard is counted by its words, exactly and
-everywhere.
+in at least one shard, at a support lowered in proportion. So each shard is mined by hashes of its
+phrases, and only what is frequent in some shard is counted by its words, exactly and everywhere.
+
+Shards are mined for words and pairs first. A longer phrase is no more frequent than the pairs in
+it, and most of the longer phrases of a text hold a rare pair, so these are never sent or counted.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +68,16 @@ class Phrases:
         """The first words of all phrases of ``n`` words."""
         return np.flatnonzero(self.piece[: max(0, len(self.piece) - n + 1)] == self.piece[n - 1 :])
 
+    def linked(self, hashes: np.ndarray, pairs: np.ndarray, n: int) -> np.ndarray:
+        """The first words of the phrases of ``n`` words in which all pairs of neighbours are in the filter ``pairs``."""
+        first = self.runs(2)
+        kept = np.zeros(len(self.number), bool)
+        kept[first] = in_filter(pairs, self.keys(hashes, first, 2))
+        first = self.runs(n)
+        for k in range(n - 1):
+            first = first[kept[first + k]]
+        return first
+
     def strings(self, first: np.ndarray, n: int) -> pa.Array:
         words = [self.words.take(pa.array(self.number[first + k])) for k in range(n)]
         return pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())).cast(pa.large_string())
@@ -75,10 +87,10 @@ def _prepared(documents: DataFrame) -> DataFrame:
     return documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").withColumn("salt", F.xxhash64("lang"))
 
 
-def shard_candidates(texts: DataFrame, least: int, longest: int) -> DataFrame:
-    """``key``: hashes of the phrases of up to ``longest`` words that are frequent in some shard.
+def shard_counts(texts: DataFrame, lengths: range, pairs: Broadcast | None = None) -> DataFrame:
+    """``key, n``: phrases of these lengths as each task finds them, with the number of their shard in the key.
 
-    A phrase that is found ``least`` times is found at least ``least / SHARDS`` times in one of them.
+    Of phrases longer than two words, those with a pair that is not in the filter ``pairs`` are left out.
     """
 
     def mined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,11 +99,19 @@ def shard_candidates(texts: DataFrame, least: int, longest: int) -> DataFrame:
             for a, b in arrays.slices(batch["text"], SLICE_BYTES):
                 found = Phrases(batch["text"][a:b])
                 hashes = found.hashes(batch["salt"][a:b].to_numpy().view(np.uint64))
-                keys = np.concatenate([found.keys(hashes, found.runs(n), n) for n in range(1, longest + 1)])
-                keys, counts = np.unique(keys, return_counts=True)
+                first = {n: found.linked(hashes, pairs.value, n) if pairs else found.runs(n) for n in lengths}
+                keys, counts = np.unique(np.concatenate([found.keys(hashes, first[n], n) for n in lengths]), return_counts=True)
                 yield pa.record_batch({"key": keys + shard, "n": counts})
 
-    counts = texts.mapInArrow(mined, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(mined, "key bigint, n bigint")
+
+
+def shard_candidates(texts: DataFrame, least: int, lengths: range, pairs: Broadcast | None = None) -> DataFrame:
+    """``key``: hashes of the phrases of these lengths that are frequent in some shard.
+
+    A phrase that is found ``least`` times is found at least ``least / SHARDS`` times in one of them.
+    """
+    counts = shard_counts(texts, lengths, pairs).groupBy("key").agg(F.sum("n").alias("n"))
     return counts.where(F.col("n") >= -(-least // SHARDS)).select((F.col("key") - F.col("key") % SHARDS).alias("key"))
 
 
@@ -105,13 +125,29 @@ def key_filter(keys: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
+def in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys % FILTER_BITS
+    return (bits[place >> 3] >> (place & 7)) & 1 == 1
+
+
+def frequent_keys(texts: DataFrame, least: int, longest: int) -> np.ndarray:
+    """A filter of the phrases of up to ``longest`` words that are frequent in some shard."""
+    short = key_filter(shard_candidates(texts, least, range(1, min(longest, 2) + 1)))
+    if longest < 3:
+        return short
+    pairs = texts.sparkSession.sparkContext.broadcast(short)
+    long = key_filter(shard_candidates(texts, least, range(3, longest + 1), pairs))
+    pairs.unpersist()
+    return short | long
+
+
 def phrase_counts(documents: DataFrame, least: int = 10, longest: int = 3) -> tuple[DataFrame, DataFrame]:
     """``lang, phrase, f`` of all phrases of up to ``longest`` words found at least ``least`` times, and ``lang, n``, all words.
 
     Both are written tables.
     """
     texts = _prepared(documents)
-    shared = documents.sparkSession.sparkContext.broadcast(key_filter(shard_candidates(texts, least, longest)))
+    shared = documents.sparkSession.sparkContext.broadcast(frequent_keys(texts, least, longest))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
@@ -121,8 +157,7 @@ def phrase_counts(documents: DataFrame, least: int = 10, longest: int = 3) -> tu
                 hashes = found.hashes(batch["salt"][a:b].to_numpy().view(np.uint64))
                 for n in range(1, longest + 1):
                     first = found.runs(n)
-                    place = found.keys(hashes, first, n) % FILTER_BITS
-                    first = first[(bits[place >> 3] >> (place & 7)) & 1 == 1]
+                    first = first[in_filter(bits, found.keys(hashes, first, n))]
                     rows = pa.table({"lang": lang.take(pa.array(found.text[first])), "phrase": found.strings(first, n)})
                     yield from rows.group_by(["lang", "phrase"], use_threads=False).aggregate([([], "count_all")]).rename_columns(["lang", "phrase", "f"]).to_batches()
                 # All words of a language, in a row without a phrase.

@@ -55,3 +55,13 @@ def test_no_texts_give_no_phrases(spark):
     table = spark.createDataFrame([(1, None, None, "x")], "doc_id bigint, text string, lang string, phrase string")
     assert phrases.collocations(table).count() == 0
     assert phrases.collocations(table.where("false")).count() == 0
+
+
+def test_long_phrases_with_a_rare_pair_are_not_sent(spark):
+    # Made-up texts: each has one fixed phrase of four words among words of its own.
+    rows = [(f"w{i} x{i} y{i} as well as ever z{i}", "en", 0) for i in range(50)]
+    texts = spark.createDataFrame(rows, "text string, lang string, salt bigint").coalesce(1)
+    pairs = spark.sparkContext.broadcast(phrases.key_filter(phrases.shard_candidates(texts, 10, range(1, 3))))
+    sent = phrases.shard_counts(texts, range(3, 5), pairs).collect()
+    assert sorted(x.n for x in sent) == [50, 50, 50]  # as well as, well as ever, and both together
+    assert phrases.shard_counts(texts, range(3, 5)).count() > 300
