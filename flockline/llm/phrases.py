@@ -78,9 +78,17 @@ class Phrases:
             first = first[kept[first + k]]
         return first
 
-    def strings(self, first: np.ndarray, n: int) -> pa.Array:
-        words = [self.words.take(pa.array(self.number[first + k])) for k in range(n)]
-        return pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())).cast(pa.large_string())
+    def counts(self, first: np.ndarray, n: int, lang: pa.Array) -> pa.Table:
+        """``lang, phrase, f`` of the phrases of ``n`` words that begin at ``first``, by the languages of their texts.
+
+        They are counted by the numbers of their words, and each different one is spelled once.
+        """
+        lang = lang.dictionary_encode()
+        columns = {"lang": lang.indices.take(pa.array(self.text[first]))} | {f"word{k}": self.number[first + k] for k in range(n)}
+        found = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
+        words = [self.words.take(found[f"word{k}"]) for k in range(n)]
+        phrases = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())).cast(pa.large_string())
+        return pa.table({"lang": lang.dictionary.take(found["lang"]), "phrase": phrases, "f": found["count_all"]})
 
 
 def _prepared(documents: DataFrame) -> DataFrame:
@@ -158,8 +166,7 @@ def phrase_counts(documents: DataFrame, least: int = 10, longest: int = 3) -> tu
                 for n in range(1, longest + 1):
                     first = found.runs(n)
                     first = first[in_filter(bits, found.keys(hashes, first, n))]
-                    rows = pa.table({"lang": lang.take(pa.array(found.text[first])), "phrase": found.strings(first, n)})
-                    yield from rows.group_by(["lang", "phrase"], use_threads=False).aggregate([([], "count_all")]).rename_columns(["lang", "phrase", "f"]).to_batches()
+                    yield from found.counts(first, n, lang).to_batches()
                 # All words of a language, in a row without a phrase.
                 yield pa.record_batch({"lang": lang, "phrase": pa.nulls(b - a, pa.large_string()), "f": np.bincount(found.text, minlength=b - a)})
 

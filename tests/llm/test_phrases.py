@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from flockline.llm import phrases
@@ -65,3 +67,14 @@ def test_long_phrases_with_a_rare_pair_are_not_sent(spark):
     sent = phrases.shard_counts(texts, range(3, 5), pairs).collect()
     assert sorted(x.n for x in sent) == [50, 50, 50]  # as well as, well as ever, and both together
     assert phrases.shard_counts(texts, range(3, 5)).count() > 300
+
+
+def test_each_different_phrase_is_spelled_once(monkeypatch):
+    # Made-up texts that repeat two pairs in two languages.
+    found = phrases.Phrases(pa.array(["a b a b a b", "a b", None, "A B"]))
+    joined, join = [], phrases.pc.binary_join_element_wise
+    monkeypatch.setattr(phrases.pc, "binary_join_element_wise", lambda *words: joined.append(len(words[0])) or join(*words))
+    rows = found.counts(found.runs(2), 2, pa.array(["en", "fr", "en", "en"])).to_pylist()
+    assert {(x["lang"], x["phrase"]): x["f"] for x in rows} == {("en", "a b"): 4, ("en", "b a"): 2, ("fr", "a b"): 1}
+    assert joined == [3]
+    assert found.counts(np.zeros(0, np.int64), 2, pa.array(["en", "fr", "en", "en"])).num_rows == 0
