post_corpus_job: keep the counted terms of a post in one row

Symptom: The job spilled 82 MB to disk for 38 MB of posts, with Spark's default file splits and a heap of 1.5 GB.
Evidence: Terms were stored one by one, and writing the corpus collected them by post again. That sorted all 17.2 million terms in memory before its shuffle, and no other stage spilled.
Fix: Each post is stored as one row with its counted terms. A line of the corpus is made from that row with the vocabulary broadcast, so nothing is sorted or shuffled for it.
Effect: at 1 GB of input CPU 1183 -> 779 s, shuffle 1.79 -> 0.84 GB, spill 0.78 -> 0.00 GB, read 3.28 -> 4.11 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5573 -> 3935 s, shuffle 10.73 -> 4.97 GB, spill 4.45 -> 0.00 GB, read 19.85 -> 24.68 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1128 -> 860 s, shuffle 1.79 -> 0.84 GB, spill 0.78 -> 0.00 GB, read 3.28 -> 4.11 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -6,7 +6,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ WORD = "[A-Za-z]+"
 CHARACTER_PAIR = "(?=([一-鿿]{2}))"  # looks ahead, so that pairs overlap
 
 
-def post_terms(posts: DataFrame) -> DataFrame:
-    """``label, term, occurrences`` of ``label, content`` posts; one row with a null term if there is none.
+def counted_posts(posts: DataFrame) -> DataFrame:
+    """``label, terms`` of ``label, content`` posts: each post with a list of its different ``term, occurrences``.
 
     Links are taken out first. Words are lower-cased. Each label has one post, whose terms are
     counted on their own, so a task never holds the terms of many posts.
@@ -26,17 +28,23 @@ def post_terms(posts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, pair = re.compile(WORD), re.compile(CHARACTER_PAIR)
         for batch in batches:
-            places, terms, occurrences = [], [], []
-            for place, text in enumerate(batch.column("text").to_pylist()):
-                found = Counter([w.lower() for w in word.findall(text or "")] + pair.findall(text or "")) or {None: 0}
-                places += [place] * len(found)
+            ends, terms, occurrences = [0], [], []
+            for text in batch.column("text").to_pylist():
+                found = Counter([w.lower() for w in word.findall(text or "")] + pair.findall(text or ""))
                 terms += found.keys()
                 occurrences += found.values()
-            columns = [batch.column("label").take(pa.array(places, pa.int64())), pa.array(terms, pa.string()), pa.array(occurrences, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["label", "term", "occurrences"])
+                ends.append(len(terms))
+            entries = pa.StructArray.from_arrays([pa.array(terms, pa.string()), pa.array(occurrences, pa.int64())], ["term", "occurrences"])
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.ListArray.from_arrays(ends, entries)], ["label", "terms"])
 
     text = F.regexp_replace("content", LINK, " ")
-    return posts.select("label", text.alias("text")).mapInArrow(count, "label double, term string, occurrences bigint")
+    return posts.select("label", text.alias("text")).mapInArrow(count, "label double, terms array<struct<term string, occurrences bigint>>")
+
+
+def post_terms(posts: DataFrame) -> DataFrame:
+    """``label, term, occurrences`` of posts, counted already or not; one row with a null term if there is none."""
+    counted = posts if "terms" in posts.columns else counted_posts(posts)
+    return counted.select("label", F.inline_outer("terms")).withColumn("occurrences", F.coalesce("occurrences", F.lit(0)))
 
 
 def vocabulary(terms: DataFrame, per_thousand: int = 1) -> DataFrame:
@@ -56,10 +64,26 @@ def plain_number(number: Column) -> Column:
     return F.when(number == F.rint(number), F.format_string("%.0f", number)).otherwise(fraction)
 
 
-def corpus_lines(terms: DataFrame, numbers: DataFrame) -> DataFrame:
-    """One LIBSVM line ``value`` per post: its label, then ``number:occurrences`` of its vocabulary terms."""
-    entry = F.when(F.col("number").isNotNull(), F.struct("number", "occurrences"))
-    posts = terms.join(F.broadcast(numbers), "term", "left").groupBy("label").agg(
-        F.array_sort(F.collect_list(entry)).alias("entries"))
-    counts = F.transform("entries", lambda e: F.concat_ws(":", e["number"].cast("string"), e["occurrences"].cast("string")))
-    return posts.select(F.concat_ws(" ", plain_number(F.col("label")), counts).alias("value"))
+def corpus_lines(counted: DataFrame, numbers: DataFrame) -> DataFrame:
+    """One LIBSVM line ``value`` per counted post: its label, then ``number:occurrences`` of its vocabulary terms.
+
+    The vocabulary is broadcast, so each line is made where its post is, and lines keep the order of the posts.
+    """
+    vocabulary = counted.sparkSession.sparkContext.broadcast(numbers.select("term", "number").toArrow().combine_chunks())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, number = (vocabulary.value[x].combine_chunks() for x in ("term", "number"))
+        for batch in batches:
+            posts = batch.column("terms")
+            entries = posts.flatten()
+            found = pa.table({
+                "post": pc.list_parent_indices(posts), "occurrences": entries.field("occurrences"),
+                "number": number.take(pc.index_in(entries.field("term"), value_set=known))})
+            found = found.filter(pc.is_valid(found["number"])).sort_by([("post", "ascending"), ("number", "ascending")])
+            counts = pc.binary_join_element_wise(found["number"].cast("string"), found["occurrences"].cast("string"), ":")
+            ends = np.searchsorted(found["post"].to_numpy(), np.arange(len(posts) + 1)).astype(np.int32)
+            lines = pc.binary_join(pa.ListArray.from_arrays(ends, counts.combine_chunks()), " ")
+            yield pa.RecordBatch.from_arrays([batch.column("label"), lines], ["label", "counts"])
+
+    lines = counted.select("label", "terms").mapInArrow(write, "label double, counts string")
+    return lines.select(F.rtrim(F.concat_ws(" ", plain_number(F.col("label")), "counts")).alias("value"))

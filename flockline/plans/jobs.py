@@ -183,9 +183,10 @@ def post_corpus_job(spark: SparkSession, source: str, output: str, input_format:
     ``output``, which must be new, and returns ``terms``.
     """
     latest = latest_posts(posts.read_posts_with_origin(_lines(spark, source, input_format, numbered=True)))
-    terms = write_parquet(post_terms.post_terms(latest), fresh_path(spark, "post-terms"))
+    counted = write_parquet(post_terms.counted_posts(latest), fresh_path(spark, "counted-posts"))
+    terms = post_terms.post_terms(counted)
     numbers = write_parquet(post_terms.vocabulary(terms), f"{output}/vocabulary")
-    post_terms.corpus_lines(terms, numbers).write.text(f"{output}/corpus")
+    post_terms.corpus_lines(counted, numbers).write.text(f"{output}/corpus")
     return write_parquet(terms.join(F.broadcast(numbers), "term").select("label", "term", "occurrences"), f"{output}/terms")
 
 

@@ -92,3 +92,13 @@ def test_terms_are_counted_post_by_post(spark):
     assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()  # no table of the terms of many posts
     assert {tuple(x) for x in found.collect()} == {
         (1.0, "a", 1), (1.0, "b", 2), (2.0, None, 0), (None, "中文", 1), (None, "文字", 1)}
+
+
+def test_corpus_lines_are_made_without_a_shuffle(spark):
+    posts = spark.createDataFrame([(3.0, "b a a c"), (1.0, "c"), (2.0, None), (-0.5, "。"), (7.0, "中文 a")], "label double, content string")
+    numbers = spark.createDataFrame([("中文", 3), ("b", 1), ("a", 2)], "term string, number bigint")
+    lines = post_terms.corpus_lines(post_terms.counted_posts(posts).coalesce(1), numbers)
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert [x.value for x in lines.collect()] == ["3 1:1 2:2", "1", "2", "-0.5", "7 2:1 3:1"]
+    nothing = post_terms.corpus_lines(post_terms.counted_posts(posts), numbers.where("false"))
+    assert {x.value for x in nothing.collect()} == {"3", "1", "2", "-0.5", "7"}
