@@ -124,6 +124,25 @@ def test_follow_log_counts_what_each_file_adds(spark, scratch):
         assert log == {"f/b.txt": (2, 1, 2), "f/a.txt": (3, 2, 1), "f/c.txt": (0, 0, 0), "f/c.retry.txt": (1, 0, 0), "f/0.txt": (2, 1, 1)}
 
 
+def test_the_follow_log_adds_only_what_is_new_to_its_tables(spark, scratch, monkeypatch):
+    from flockline.sources.bucketed import BucketedTable
+    added, update = [], BucketedTable.update
+
+    def counted(self, rows, *more):
+        added.append((self.path.rpartition("/")[2], rows.count()))
+        return update(self, rows, *more)
+
+    monkeypatch.setattr(BucketedTable, "update", counted)
+    # Made-up follow files; the second repeats the first, and the third has a new pair of known accounts and a new account.
+    for name, follows in {"a": ["1 2", "1 2", "2 2"], "b": ["1 2", "2 2"], "c": ["2 1", "1 2", "9 1", "9 1"]}.items():
+        line_table(spark, {f"f/{name}.txt": follows}).coalesce(1).write.parquet(f"{scratch}/landing/{name}")
+        streams.wait_all(streams.stream_follow_log(streams.line_stream(spark, f"{scratch}/landing/*"), f"{scratch}/out"))
+    assert added == [("pairs", 2), ("accounts", 2), ("pairs", 0), ("accounts", 0), ("pairs", 2), ("accounts", 1)]
+    assert BucketedTable(spark, f"{scratch}/out/pairs", ["src", "dst"], "src bigint, dst bigint").read().count() == 4
+    log = {x.file_name: (x.n_follows, x.new_pairs, x.new_accounts) for x in streams.follow_log(spark, f"{scratch}/out").collect()}
+    assert log == {"f/a.txt": (3, 2, 2), "f/b.txt": (2, 0, 0), "f/c.txt": (4, 2, 1)}
+
+
 def test_an_update_rewrites_only_its_buckets_and_a_repeated_one_counts_once(spark, scratch):
     import os
     from flockline.sources.bucketed import BucketedTable
